@@ -12,12 +12,15 @@
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from soakwin.session import ship_by_value
+
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
@@ -87,6 +90,7 @@ def approx_heavy_keys(events: DataFrame, share: float = 0.01, error: float = 0.0
     """
     if 1.0 / (capacity + 1) > error / 2:
         raise ValueError("capacity too small for the requested error")
+    ship_by_value(sys.modules[__name__])
     schema = "topic string, user_id bigint, c bigint, n bigint"
     local = events.select("topic", "user_id").mapInPandas(_local_summaries(capacity), schema)
     merged = local.groupBy("topic", "user_id").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))

@@ -93,3 +93,10 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def ship_by_value(module) -> None:
+    """Pickle ``module``'s functions by value, so Python workers need not import this package."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
