@@ -57,7 +57,8 @@ def _parse_stage(df: DataFrame, text: Column) -> DataFrame:
     parsed = df.select("*", text.alias(_TMP + "text"), wrapped.alias(_TMP + "w"))
     return parsed.select(
         "*",
-        (_t("w").isNotNull() & F.try_variant_get(_t("w"), "$[1]", "variant").isNull()).alias(_TMP + "json"),
+        (_t("w").isNotNull() & F.try_variant_get(_t("w"), "$[1]", "variant").isNull()
+         & _t("text").rlike("[^ \\t\\r\\n]")).alias(_TMP + "json"),
         F.try_variant_get(_t("w"), f"$[0].{TIME_FIELD}", "variant").alias(_TMP + "tv"),
         F.try_variant_get(_t("w"), f"$[0].{USER_FIELD}", "variant").alias(_TMP + "uv"),
     ).drop(_TMP + "w")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from soakwin.functions.json_events import with_lenient_decode
 from soakwin.operators.generate import generate
-from soakwin.streaming.soak_stream import key_window_stream
+from soakwin.streaming.soak_stream import key_window_stream, use_current_watermark_for_late_rows
 
 DUMP_DELAY_MS = 60_000
 
@@ -44,6 +44,7 @@ class DumpFileStream:
         )
 
     def trigger(self) -> None:
+        use_current_watermark_for_late_rows(self.spark)
         lines = (
             self.spark.readStream.schema("value STRING")
             .option("lineSep", "\n").option("maxFilesPerTrigger", 1)

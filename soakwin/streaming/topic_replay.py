@@ -23,7 +23,7 @@ from soakwin.functions.json_events import payload_text, with_strict_decode
 from soakwin.functions.properties import DEFAULT_WINDOW_MS, settings_by_topic
 from soakwin.operators.records import RECORD_KEY
 from soakwin.session import scratch_path
-from soakwin.streaming.soak_stream import SoakSink, key_window_stream
+from soakwin.streaming.soak_stream import SoakSink, key_window_stream, use_current_watermark_for_late_rows
 
 # The Kafka source's record layout, declared for file-based replays.
 TOPIC_SCHEMA = StructType([
@@ -130,6 +130,7 @@ class TopicReplay:
 
     def trigger(self, run: TopicRun) -> None:
         """Start the topic's soak stream from its checkpoint and process everything landed."""
+        use_current_watermark_for_late_rows(self.spark)
         source = self.spark.readStream.schema(TOPIC_SCHEMA).parquet(run.land_dir)
         events, _ = decoded_events(source)
         sink = SoakSink(self.out_dir, self.fmt, run.expected_count, run.num_keys_expected,
