@@ -37,7 +37,8 @@ REJECT_REASONS = [
     "bad_user_id",
 ]
 
-_WS = "[ \\t\\r\\n]*"
+# JSON white space, as a regex class inside SQL string literals.
+_WS = "[ \\t\\r\\n]"
 _TMP = "__dec_"
 
 
@@ -47,25 +48,25 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def _t(name: str) -> Column:
-    return F.col(_TMP + name)
-
-
 def _parse_stage(df: DataFrame, text: Column) -> DataFrame:
-    """Parse the text once and pull out both members as variants."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    parsed = df.select("*", text.alias(_TMP + "text"), wrapped.alias(_TMP + "w"))
-    return parsed.select(
+    """Parse the text once and pull out both members as variants.
+
+    Expressions are given as SQL text so that each stage is one call into
+    the JVM rather than one call per column object.
+    """
+    parsed = df.select("*", text.alias(f"{_TMP}text")).selectExpr(
+        "*", f"try_parse_json(concat('[', {_TMP}text, ']')) AS {_TMP}w")
+    return parsed.selectExpr(
         "*",
-        (_t("w").isNotNull() & F.try_variant_get(_t("w"), "$[1]", "variant").isNull()
-         & _t("text").rlike("[^ \\t\\r\\n]")).alias(_TMP + "json"),
-        F.try_variant_get(_t("w"), f"$[0].{TIME_FIELD}", "variant").alias(_TMP + "tv"),
-        F.try_variant_get(_t("w"), f"$[0].{USER_FIELD}", "variant").alias(_TMP + "uv"),
-    ).drop(_TMP + "w")
+        f"({_TMP}w IS NOT NULL AND try_variant_get({_TMP}w, '$[1]', 'variant') IS NULL"
+        f" AND {_TMP}text RLIKE '[^ \\t\\r\\n]') AS {_TMP}json",
+        f"try_variant_get({_TMP}w, '$[0].{TIME_FIELD}', 'variant') AS {_TMP}tv",
+        f"try_variant_get({_TMP}w, '$[0].{USER_FIELD}', 'variant') AS {_TMP}uv",
+    ).drop(f"{_TMP}w")
 
 
-def _member_count(keys: Column, name: str) -> Column:
-    return F.coalesce(F.size(F.filter(keys, lambda k: k == F.lit(name))), F.lit(0))
+def _drop_tmp(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(_TMP)])
 
 
 def with_strict_decode(df: DataFrame, text: Column) -> DataFrame:
@@ -79,46 +80,45 @@ def with_strict_decode(df: DataFrame, text: Column) -> DataFrame:
     apart by listing the object's top-level names, which is only done for
     payloads the parser refused.
     """
-    staged = _parse_stage(df, text)
-    staged = staged.select(
+    t = _TMP
+    staged = _parse_stage(df, text).selectExpr(
         "*",
-        F.schema_of_variant(_t("tv")).alias(_TMP + "tt"),
-        F.schema_of_variant(_t("uv")).alias(_TMP + "ut"),
-        (_t("text").rlike("^" + _WS + "\\{") & _t("text").rlike("\\}" + _WS + "$")).alias(_TMP + "brace"),
-        F.when(~_t("json"), F.json_object_keys(_t("text"))).alias(_TMP + "keys"),
-    )
-    n_time = _member_count(_t("keys"), TIME_FIELD)
-    n_user = _member_count(_t("keys"), USER_FIELD)
-    time_literal = _t("text").rlike('"time"' + _WS + ":" + _WS + "-?(0|[1-9][0-9]*)" + _WS + "[,}]")
-    repeated = (n_time > 1) | (n_user > 1)
-    reason = (
-        F.when(_t("text").isNull(), F.lit(None))
-        .when(repeated & (n_time == 0), F.lit("missing_time"))
-        .when(repeated & ((n_time > 1) | ~time_literal), F.lit("bad_time"))
-        .when(repeated, F.lit("bad_user_id"))
-        .when(~_t("json"), F.lit("not_json"))
-        .when(~_t("brace"), F.lit("not_object"))
-        .when(_t("tv").isNull(), F.lit("missing_time"))
-        .when(_t("tt") != "BIGINT", F.lit("bad_time"))
-        .when(_t("uv").isNull(), F.lit("missing_user_id"))
-        .when(_t("ut") != "BIGINT", F.lit("bad_user_id"))
+        f"schema_of_variant({t}tv) AS {t}tt",
+        f"schema_of_variant({t}uv) AS {t}ut",
+        f"({t}text RLIKE '^{_WS}*[{{]' AND {t}text RLIKE '[}}]{_WS}*$') AS {t}brace",
+        f"CASE WHEN NOT {t}json THEN json_object_keys({t}text) END AS {t}keys",
+    ).selectExpr(
+        "*",
+        f"coalesce(size(filter({t}keys, k -> k = '{TIME_FIELD}')), 0) AS {t}nt",
+        f"coalesce(size(filter({t}keys, k -> k = '{USER_FIELD}')), 0) AS {t}nu",
     )
-    out = staged.select("*", reason.alias("reason"))
-    valid = _t("text").isNotNull() & F.col("reason").isNull()
-    out = out.select(
+    time_literal = f"{t}text RLIKE '\"{TIME_FIELD}\"{_WS}*:{_WS}*-?(0|[1-9][0-9]*){_WS}*[,}}]'"
+    repeated = f"({t}nt > 1 OR {t}nu > 1)"
+    reason = f"""CASE
+        WHEN {t}text IS NULL THEN NULL
+        WHEN {repeated} AND {t}nt = 0 THEN 'missing_time'
+        WHEN {repeated} AND ({t}nt > 1 OR NOT {time_literal}) THEN 'bad_time'
+        WHEN {repeated} THEN 'bad_user_id'
+        WHEN NOT {t}json THEN 'not_json'
+        WHEN NOT {t}brace THEN 'not_object'
+        WHEN {t}tv IS NULL THEN 'missing_time'
+        WHEN {t}tt <> 'BIGINT' THEN 'bad_time'
+        WHEN {t}uv IS NULL THEN 'missing_user_id'
+        WHEN {t}ut <> 'BIGINT' THEN 'bad_user_id'
+    END AS reason"""
+    out = staged.selectExpr("*", reason).selectExpr(
         "*",
-        F.when(valid, F.variant_get(_t("uv"), "$", "bigint")).alias("user_id"),
-        F.when(valid, F.variant_get(_t("tv"), "$", "bigint")).alias("time_ms"),
+        f"CASE WHEN {t}text IS NOT NULL AND reason IS NULL THEN variant_get({t}uv, '$', 'bigint') END AS user_id",
+        f"CASE WHEN {t}text IS NOT NULL AND reason IS NULL THEN variant_get({t}tv, '$', 'bigint') END AS time_ms",
     )
-    return out.drop(*[c for c in out.columns if c.startswith(_TMP)])
+    return _drop_tmp(out)
 
 
-def _lenient_member(member: Column, kind: Column) -> Column:
-    as_text = F.try_variant_get(member, "$", "string")
-    digits = F.when((kind == "STRING") & as_text.rlike("^[+-]?[0-9]+$"), as_text)
+def _lenient_member_sql(member: str, kind: str) -> str:
+    as_text = f"try_variant_get({member}, '$', 'string')"
     return (
-        F.when(kind == "BIGINT", F.variant_get(member, "$", "bigint"))
-        .when(digits.isNotNull(), digits.try_cast("bigint"))
+        f"CASE WHEN {kind} = 'BIGINT' THEN variant_get({member}, '$', 'bigint') "
+        f"WHEN {kind} = 'STRING' AND {as_text} RLIKE '^[+-]?[0-9]+$' THEN try_cast({as_text} AS BIGINT) END"
     )
 
 
@@ -130,28 +130,26 @@ def with_lenient_decode(df: DataFrame, line: Column) -> DataFrame:
     Members may be integer numbers or strings of an optional sign and digits
     within the 64-bit range. ``user_id`` and ``time_ms`` are null unless valid.
     """
-    trimmed = F.regexp_replace(line, "^[ \\t\\r]+|[ \\t\\r]+$", "")
-    staged = _parse_stage(df, trimmed)
-    staged = staged.select(
+    t = _TMP
+    trimmed = F.trim(line, F.lit(" \t\r"))
+    staged = _parse_stage(df, trimmed).selectExpr(
         "*",
-        F.schema_of_variant(_t("tv")).alias(_TMP + "tt"),
-        F.schema_of_variant(_t("uv")).alias(_TMP + "ut"),
-        (_t("text").startswith("{") & _t("text").endswith("}")).alias(_TMP + "brace"),
-    )
-    staged = staged.select(
+        f"schema_of_variant({t}tv) AS {t}tt",
+        f"schema_of_variant({t}uv) AS {t}ut",
+        f"(startswith({t}text, '{{') AND endswith({t}text, '}}')) AS {t}brace",
+    ).selectExpr(
         "*",
-        _lenient_member(_t("tv"), _t("tt")).alias(_TMP + "time"),
-        _lenient_member(_t("uv"), _t("ut")).alias(_TMP + "user"),
-    )
-    valid = F.coalesce(
-        _t("json") & _t("brace") & _t("time").isNotNull() & _t("user").isNotNull(), F.lit(False))
-    out = staged.select("*", valid.alias("valid"))
-    out = out.select(
+        f"{_lenient_member_sql(t + 'tv', t + 'tt')} AS {t}time",
+        f"{_lenient_member_sql(t + 'uv', t + 'ut')} AS {t}user",
+    ).selectExpr(
+        "*",
+        f"coalesce({t}json AND {t}brace AND {t}time IS NOT NULL AND {t}user IS NOT NULL, false) AS valid",
+    ).selectExpr(
         "*",
-        F.when(F.col("valid"), _t("user")).alias("user_id"),
-        F.when(F.col("valid"), _t("time")).alias("time_ms"),
+        f"CASE WHEN valid THEN {t}user END AS user_id",
+        f"CASE WHEN valid THEN {t}time END AS time_ms",
     )
-    return out.drop(*[c for c in out.columns if c.startswith(_TMP)])
+    return _drop_tmp(staged)
 
 
 def event_payload(user_id: Column, time_ms: Column) -> Column:

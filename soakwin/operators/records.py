@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soakwin.functions.json_events import payload_text, with_lenient_decode, with_strict_decode
+from soakwin.functions.json_events import REJECT_REASONS, payload_text, with_lenient_decode, with_strict_decode
 from soakwin.session import spread
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -47,7 +47,10 @@ def decoded_records(messages: DataFrame, keep_text: bool = False) -> DataFrame:
     """Each record once, judged by the strict rule.
 
     Columns: topic, partition, offset, timestamp, reason (null when valid),
-    user_id, time_ms, and value_text when ``keep_text``.
+    user_id, time_ms, and value_text when ``keep_text``. Without the text,
+    the reason travels through the de-duplicating shuffle as a small integer
+    code, so every carried column is fixed-width and Spark can use its
+    hash-based aggregate.
     """
     value = F.col("value")
     text = payload_text(value)
@@ -58,10 +61,17 @@ def decoded_records(messages: DataFrame, keep_text: bool = False) -> DataFrame:
         .when(F.col("value_text").isNull(), F.lit("not_utf8"))
         .otherwise(F.col("reason"))
     )
-    cols = [*RECORD_KEY, "timestamp", reason.alias("reason"), "user_id", "time_ms"]
     if keep_text:
-        cols.append("value_text")
-    return decoded.select(*cols).dropDuplicates(RECORD_KEY)
+        cols = [*RECORD_KEY, "timestamp", reason.alias("reason"), "user_id", "time_ms", "value_text"]
+        return decoded.select(*cols).dropDuplicates(RECORD_KEY)
+    code = F.array_position(F.array(*[F.lit(r) for r in REJECT_REASONS]), reason).cast("tinyint")
+    unique = (
+        decoded.select(*RECORD_KEY, "timestamp", code.alias("reason_code"), "user_id", "time_ms")
+        .dropDuplicates(RECORD_KEY)
+    )
+    name = F.when(F.col("reason_code") > 0,
+                  F.element_at(F.array(*[F.lit(r) for r in REJECT_REASONS]), F.col("reason_code").cast("int")))
+    return unique.select(*RECORD_KEY, "timestamp", name.alias("reason"), "user_id", "time_ms")
 
 
 def strict_events(messages: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from soakwin.functions.event_time import WINDOW_MS, batch_minute, minute_bucket,
 from soakwin.functions.properties import DEFAULT_WINDOW_MS, settings_by_topic
 from soakwin.operators import replay
 from soakwin.operators.records import RECORD_KEY, decoded_records
-from soakwin.session import maybe_broadcast
+from soakwin.session import materialize, maybe_broadcast
 from soakwin.sources import tables
 
 STREAM = ["topic"]
@@ -39,8 +39,15 @@ class Replay:
 def build_replay(spark: SparkSession, data_dir: str, delay_ms: int | None = None) -> Replay:
     """Decode, batch and judge the landed log; ``delay_ms`` overrides the runs' delay."""
     settings = maybe_broadcast(settings_by_topic(tables.soak_runs(spark, data_dir)))
-    decoded = decoded_records(tables.topic_messages(spark, data_dir)) \
+    # Decoded once and written to the checkpoint folder: every report below
+    # reads these narrow rows several times (batch maxima, judged events,
+    # final watermarks), and re-reading them is far cheaper than re-parsing
+    # every payload. The write also cuts the lineage back to the raw log.
+    decoded = (
+        decoded_records(tables.topic_messages(spark, data_dir))
         .withColumn("batch", batch_minute(F.col("timestamp")))
+    )
+    decoded = materialize(decoded)
     delays = settings.select("topic", "delay_ms")
     delay = F.lit(delay_ms) if delay_ms is not None else F.coalesce("delay_ms", F.lit(DEFAULT_WINDOW_MS))
     batches = (
