@@ -29,27 +29,31 @@ REQUIRED_SETTINGS = ["eventsKerPey", "eventsPerKeyPerGenerator", "numKeys", "tim
 
 DEFAULT_WINDOW_MS = 60_000
 
+# A properties line: optional leading blanks, the name up to the first ':',
+# '=' or white space, an optional separator with blanks around it, the value.
 _ENTRY = r"^[ \t\f]*([^:=\s]+)[ \t\f]*[:=]?[ \t\f]*(.*)$"
+_COMMENT_OR_BLANK = r"^[ \t\f]*([#!].*)?$"
 
 
-def property_entries(properties: Column) -> Column:
-    """Array of (name, value) structs, in file order, comments and blanks removed."""
-    lines = F.split(properties, "\n")
-    lines = F.transform(lines, lambda ln: F.regexp_replace(ln, "\r$", ""))
-    kept = F.filter(lines, lambda ln: ~ln.rlike(r"^[ \t\f]*([#!].*)?$"))
-    return F.transform(
-        kept,
-        lambda ln: F.struct(
-            F.regexp_extract(ln, _ENTRY, 1).alias("name"),
-            F.regexp_extract(ln, _ENTRY, 2).alias("value"),
-        ),
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def entries_sql(properties: str) -> str:
+    """SQL for the array of (name, value) structs of a properties column, in file order."""
+    lines = f"transform(split({properties}, '\\n'), ln -> regexp_replace(ln, '\\r$', ''))"
+    kept = f"filter({lines}, ln -> NOT ln RLIKE {_sql_str(_COMMENT_OR_BLANK)})"
+    return (
+        f"transform({kept}, ln -> named_struct("
+        f"'name', regexp_extract(ln, {_sql_str(_ENTRY)}, 1), "
+        f"'value', regexp_extract(ln, {_sql_str(_ENTRY)}, 2)))"
     )
 
 
-def property_value(entries: Column, name: str) -> Column:
-    """Value of the last line that sets ``name``; null when no line does."""
-    matches = F.filter(entries, lambda e: e["name"] == F.lit(name))
-    return F.when(F.size(matches) > 0, F.element_at(matches, -1)["value"])
+def value_sql(entries: str, name: str) -> str:
+    """SQL for the value of the last entry named ``name``; null when absent."""
+    matches = f"filter({entries}, e -> e.name = {_sql_str(name)})"
+    return f"CASE WHEN size({matches}) > 0 THEN element_at({matches}, -1).value END"
 
 
 def parse_settings(runs: DataFrame) -> DataFrame:
@@ -58,16 +62,17 @@ def parse_settings(runs: DataFrame) -> DataFrame:
     Columns: run_id, topic, generators, events_per_key, num_keys_expected,
     slice_ms, gen_par, parallelism, rocksdb_uri, topic_setting,
     expected_count (generators times events_per_key), present (names set).
+    The whole parse is one projection of SQL expressions per row.
     """
-    entries = property_entries(F.col("properties"))
-    cols = [F.col("run_id"), F.col("topic")]
+    with_entries = runs.selectExpr("run_id", "topic", f"{entries_sql('properties')} AS _entries")
+    cols = ["run_id", "topic"]
     for prop, name in NUMERIC_SETTINGS.items():
-        cols.append(F.trim(property_value(entries, prop)).try_cast("bigint").alias(name))
+        cols.append(f"try_cast(trim({value_sql('_entries', prop)}) AS BIGINT) AS {name}")
     for prop, name in TEXT_SETTINGS.items():
-        cols.append(property_value(entries, prop).alias(name))
-    cols.append(F.array_distinct(F.transform(entries, lambda e: e["name"])).alias("present"))
-    parsed = runs.select(*cols)
-    return parsed.withColumn("expected_count", F.col("generators") * F.col("events_per_key"))
+        cols.append(f"{value_sql('_entries', prop)} AS {name}")
+    cols.append("array_distinct(transform(_entries, e -> e.name)) AS present")
+    parsed = with_entries.selectExpr(*cols)
+    return parsed.selectExpr("*", "generators * events_per_key AS expected_count")
 
 
 def settings_by_topic(runs: DataFrame) -> DataFrame:

@@ -36,6 +36,8 @@ TOPIC_SCHEMA = StructType([
     StructField("timestampType", IntegerType()),
 ])
 
+WINDOW_TOTALS_SCHEMA = "window_start_ms BIGINT, num_keys BIGINT, bad_key_windows BIGINT, keys_ok BOOLEAN, " \
+                       "ok BOOLEAN, topic STRING"
 KEY_WINDOW_SCHEMA = "user_id BIGINT, window_start_ms BIGINT, cnt BIGINT, first_time_ms BIGINT, " \
                     "last_time_ms BIGINT, expected_count BIGINT, ok BOOLEAN, topic STRING"
 
@@ -132,7 +134,14 @@ class TopicReplay:
         """Start the topic's soak stream from its checkpoint and process everything landed."""
         use_current_watermark_for_late_rows(self.spark)
         source = self.spark.readStream.schema(TOPIC_SCHEMA).parquet(run.land_dir)
-        events, _ = decoded_events(source)
+        events, bad = decoded_events(source)
+        quarantine = (
+            bad.writeStream.outputMode("append").format("parquet")
+            .option("path", f"{self.out_dir}/quarantine/stream={run.stream_id}")
+            .option("checkpointLocation", f"{run.checkpoint}-quarantine")
+            .trigger(availableNow=True)
+            .start()
+        )
         sink = SoakSink(self.out_dir, self.fmt, run.expected_count, run.num_keys_expected,
                         strict=self.strict, extra={"topic": run.topic}, stream_id=run.stream_id)
         query = (
@@ -144,6 +153,7 @@ class TopicReplay:
             .start()
         )
         query.awaitTermination()
+        quarantine.awaitTermination()
         self.last_progress = query.recentProgress
 
     def feed(self, run: TopicRun, minute_ms: int) -> None:
@@ -161,10 +171,48 @@ class TopicReplay:
                     continue
                 self.feed(run, minute)
 
-    def key_windows(self) -> DataFrame:
-        """The written key-window table, read back."""
-        path = f"{self.out_dir}/key_windows"
-        reader = self.spark.read.format(self.fmt).schema(KEY_WINDOW_SCHEMA + ", stream INT, epoch BIGINT")
+    def _read(self, table: str, schema: str) -> DataFrame:
+        reader = self.spark.read.format(self.fmt).schema(schema + ", stream INT, epoch BIGINT")
         if self.fmt == "csv":
             reader = reader.option("header", "true")
-        return reader.load(path).drop("stream", "epoch")
+        return reader.load(f"{self.out_dir}/{table}").drop("stream", "epoch")
+
+    def key_windows(self) -> DataFrame:
+        """The written key-window table, read back."""
+        return self._read("key_windows", KEY_WINDOW_SCHEMA)
+
+    def window_totals(self) -> DataFrame:
+        """The written window-totals table, read back."""
+        return self._read("window_totals", WINDOW_TOTALS_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        """Records the stream rejected, read back."""
+        schema = "topic STRING, partition INT, offset BIGINT, value_text STRING, reason STRING, stream INT"
+        return self.spark.read.schema(schema).parquet(f"{self.out_dir}/quarantine").drop("stream")
+
+
+def bucket_counter_run(replay: "TopicReplay", out_dir: str) -> dict:
+    """Run the per-key bucket counter stream over every topic of ``replay``, one minute per trigger.
+
+    Returns ``{topic: output folder}``; each folder holds the emissions
+    (user_id, bucket, cnt) written by a file sink under its own checkpoint.
+    """
+    from soakwin.streaming.custom_window import bucket_counter_stream
+
+    outputs = {}
+    for run in replay.topics.values():
+        target = f"{out_dir.rstrip('/')}/{run.stream_id}"
+        checkpoint = f"{replay.work_dir}/bucket-checkpoints/{run.stream_id}"
+        for minute in run.minutes:
+            replay.land(run, minute)
+            source = replay.spark.readStream.schema(TOPIC_SCHEMA).parquet(run.land_dir)
+            events, _ = decoded_events(source)
+            query = (
+                bucket_counter_stream(events, run.delay_ms)
+                .writeStream.outputMode("append").format("parquet")
+                .option("path", target).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start()
+            )
+            query.awaitTermination()
+        outputs[run.topic] = target
+    return outputs

@@ -105,3 +105,18 @@ def test_state_and_alerts(spark, late_tables):
     assert profile[-1]["watermark_ms"] == 540_000 and profile[-1]["open_key_windows"] == 1
     custom = stream_replay.custom_window_counter(spark, late_tables)
     assert custom.where(F.col("user_id") == 9).count() == 0
+
+
+def test_bucket_counter_stream_matches_replay(spark, late_tables):
+    replayed = sorted(tuple(r) for r in stream_replay.custom_window_counter(spark, late_tables).collect())
+    streamed = sorted(tuple(r) for r in streaming_jobs.custom_window_counter_stream(spark, late_tables).collect())
+    assert streamed == replayed
+    # The late event at 30,000 ms re-creates bucket 0 of user 1 and is emitted on its own.
+    assert (TOPIC, 1, 0, 1, False) in streamed
+
+
+def test_soak_counter_stream_matches_replay(spark, late_tables, sf_small):
+    for folder in (late_tables, sf_small):
+        replayed = sorted(tuple(r) for r in stream_replay.soak_event_counter(spark, folder).collect())
+        streamed = sorted(tuple(r) for r in streaming_jobs.soak_event_counter_stream(spark, folder).collect())
+        assert streamed == replayed
