@@ -36,8 +36,8 @@ kw AS (
 )
 """
 
-# Run settings per topic: the last line setting timeSliceSize wins.
-_DELAYS = """
+# Properties lines of every run, with their position in the file.
+_KV = """
 lines AS (
   SELECT topic, run_id, submitted_at,
          rtrim(unnest(string_split(properties, chr(10))), chr(13)) AS line,
@@ -49,15 +49,27 @@ kv AS (
          regexp_extract(line, '^[ \\t\\f]*([^:=\\s]+)[ \\t\\f]*[:=]?[ \\t\\f]*(.*)$', 1) AS name,
          regexp_extract(line, '^[ \\t\\f]*([^:=\\s]+)[ \\t\\f]*[:=]?[ \\t\\f]*(.*)$', 2) AS val
   FROM lines WHERE NOT regexp_matches(line, '^[ \\t\\f]*([#!].*)?$')
-),
+)
+"""
+
+# Run settings per topic: for each name the last line wins.
+_DELAYS = _KV + """,
 runs AS (
   SELECT topic, arg_max(run_id, submitted_at) AS run_id FROM soak_runs GROUP BY topic
 ),
+settings AS (
+  SELECT r.topic, r.run_id,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsKerPey')) AS BIGINT) AS generators,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsPerKeyPerGenerator')) AS BIGINT)
+      AS events_per_key,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'numKeys')) AS BIGINT) AS num_keys_expected,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'timeSliceSize')) AS BIGINT) AS slice_ms
+  FROM runs r LEFT JOIN kv k ON k.run_id = r.run_id GROUP BY r.topic, r.run_id
+),
 delays AS (
-  SELECT r.topic,
-         coalesce(TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'timeSliceSize')) AS BIGINT), 60000)
-           AS delay_ms
-  FROM runs r LEFT JOIN kv k ON k.run_id = r.run_id GROUP BY r.topic
+  SELECT topic, run_id, generators * events_per_key AS expected_count, num_keys_expected,
+         coalesce(slice_ms, 60000) AS delay_ms
+  FROM settings
 )
 """
 
@@ -199,3 +211,66 @@ SELECT any_value(key) AS key, any_value(value) AS value, topic, "partition", "of
        any_value("timestamp") AS "timestamp", any_value("timestampType") AS "timestampType", count(*) AS copies
 FROM topic_messages GROUP BY topic, "partition", "offset"
 """
+
+CHECK_KEY_COUNTS = f"""WITH {_STRICT}, {_DELAYS}
+SELECT kw.topic, user_id, window_start_ms, cnt, d.expected_count,
+       coalesce(cnt = d.expected_count, false) AS ok
+FROM kw LEFT JOIN delays d USING (topic)"""
+
+CHECK_WINDOW_KEYS = f"""WITH {_STRICT}, {_DELAYS},
+w AS (SELECT topic, window_start_ms, count(*) AS num_keys FROM kw GROUP BY ALL)
+SELECT w.topic, window_start_ms, num_keys, d.num_keys_expected AS expected_keys,
+       coalesce(num_keys = d.num_keys_expected, false) AS ok
+FROM w LEFT JOIN delays d USING (topic)"""
+
+KEY_WINDOW_COUNT_HISTOGRAM = f"""WITH {_STRICT}, {_DELAYS},
+h AS (SELECT topic, cnt, count(*) AS key_windows FROM kw GROUP BY ALL)
+SELECT h.topic, cnt, key_windows, coalesce(cnt = d.expected_count, false) AS is_expected
+FROM h LEFT JOIN delays d USING (topic)"""
+
+UNEXPECTED_KEYS = f"""WITH {_STRICT}, {_DELAYS},
+c AS (SELECT topic, user_id, count(*) AS events FROM ev GROUP BY ALL)
+SELECT c.topic, user_id, events FROM c LEFT JOIN delays d USING (topic)
+WHERE d.num_keys_expected IS NULL OR user_id < 0 OR user_id >= d.num_keys_expected"""
+
+MISSING_KEYS_PER_WINDOW = f"""WITH {_STRICT}, {_DELAYS},
+w AS (SELECT DISTINCT topic, window_start_ms FROM kw),
+grid AS (SELECT w.topic, w.window_start_ms, unnest(range(0, d.num_keys_expected)) AS user_id
+         FROM w JOIN delays d USING (topic) WHERE d.num_keys_expected IS NOT NULL)
+SELECT g.topic, g.window_start_ms, g.user_id FROM grid g
+ANTI JOIN kw USING (topic, window_start_ms, user_id)"""
+
+SOAK_EVENT_COUNTER = f"""WITH {_STRICT}, {_DELAYS}, {_REPLAY},
+t AS (
+  SELECT c.topic, window_start_ms, count(*) AS num_keys,
+         count(*) FILTER (WHERE coalesce(cnt <> d.expected_count, true)) AS bad_key_windows,
+         any_value(d.num_keys_expected) AS k
+  FROM closed c LEFT JOIN delays d USING (topic) GROUP BY c.topic, window_start_ms
+)
+SELECT topic, window_start_ms, num_keys, bad_key_windows, coalesce(num_keys = k, false) AS keys_ok,
+       coalesce(num_keys = k, false) AND bad_key_windows = 0 AS ok
+FROM t"""
+
+LATE_EVENT_RATE_BY_DELAY = f"""WITH {_STRICT}, {_DELAYS}, {_REPLAY},
+slack AS (SELECT j.topic, j.watermark_ms + coalesce(d.delay_ms, 60000) - (j.window_start_ms + 60000) AS s
+          FROM judged j LEFT JOIN delays d USING (topic)),
+dl AS (SELECT unnest([0, 10000, 30000, 60000, 120000, 300000, 600000])::BIGINT AS delay_ms)
+SELECT topic, dl.delay_ms, count(*) AS events, count(*) FILTER (WHERE s >= dl.delay_ms) AS late_events,
+       count(*) FILTER (WHERE s >= dl.delay_ms) / count(*) AS late_share
+FROM slack CROSS JOIN dl GROUP BY topic, dl.delay_ms"""
+
+PARSE_RUN_PROPERTIES = f"""WITH {_KV},
+one AS (
+  SELECT r.run_id,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsKerPey')) AS BIGINT) AS generators,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsPerKeyPerGenerator')) AS BIGINT)
+      AS events_per_key,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'numKeys')) AS BIGINT) AS num_keys_expected,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'timeSliceSize')) AS BIGINT) AS slice_ms,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'genPar')) AS BIGINT) AS gen_par,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'parallelism')) AS BIGINT) AS parallelism,
+    arg_max(k.val, k.pos) FILTER (WHERE k.name = 'rocksdb') AS rocksdb_uri,
+    arg_max(k.val, k.pos) FILTER (WHERE k.name = 'topic') AS topic_setting
+  FROM soak_runs r LEFT JOIN kv k ON k.run_id = r.run_id GROUP BY r.run_id
+)
+SELECT *, generators * events_per_key AS expected_count FROM one"""
