@@ -6,7 +6,7 @@ partitioned by topic and minute; each minute is then appended to the topic's
 landing folder, and the stream is triggered with ``availableNow`` from its
 checkpoint, so every minute becomes one micro-batch and every trigger is a
 restart from the checkpoint. Against a live broker the same job reads the
-topic with ``kafka_source`` instead.
+topic with ``soakwin.sources.kafka.topic_stream`` instead.
 """
 
 from __future__ import annotations
@@ -42,17 +42,6 @@ KEY_WINDOW_SCHEMA = "user_id BIGINT, window_start_ms BIGINT, cnt BIGINT, first_t
                     "last_time_ms BIGINT, expected_count BIGINT, ok BOOLEAN, topic STRING"
 
 
-def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
-    """A run's topic as a stream, from the earliest offset, in the record layout above."""
-    return (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-        .load()
-    )
-
-
 def decoded_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a (streaming or batch) record frame into strict events and quarantined records."""
     text = payload_text(F.col("value"))
