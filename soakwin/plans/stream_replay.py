@@ -18,7 +18,7 @@ from soakwin.functions.properties import DEFAULT_WINDOW_MS, settings_by_topic
 from soakwin.operators import replay
 from soakwin.operators.records import RECORD_KEY, decoded_records
 from soakwin.session import materialize, maybe_broadcast
-from soakwin.sources import tables
+from soakwin.sources import sinks, tables
 
 STREAM = ["topic"]
 LATE_DELAYS_MS = [0, 10_000, 30_000, 60_000, 120_000, 300_000, 600_000]
@@ -88,11 +88,14 @@ def soak_event_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.window_totals(_closed(r), STREAM, _expected(r))
 
 
-def watermark_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event the stream drops as late, with the watermark it missed."""
+def watermark_late_events(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every event the stream drops as late, with the watermark it missed; written to ``out_path`` if given."""
     r = build_replay(spark, data_dir)
-    return r.judged.where("late").select(
+    out = r.judged.where("late").select(
         *RECORD_KEY, "user_id", "time_ms", "window_start_ms", "watermark_ms")
+    if out_path is not None:
+        sinks.write_table(out, out_path)
+    return out
 
 
 def stream_overflow_alerts(spark: SparkSession, data_dir: str, max_count: int = 4) -> DataFrame:
@@ -286,8 +289,12 @@ def custom_window_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def soak_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict line per run: records, rejects, late events and failed windows."""
+def soak_run_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """One verdict line per run: records, rejects, late events and failed windows.
+
+    With ``out_path`` the report is merged into the report table there,
+    partitioned by run_id, so a re-run replaces its run's earlier row.
+    """
     from soakwin.functions.properties import parse_settings
     from soakwin.operators.settings import validate_settings
 
@@ -321,4 +328,7 @@ def soak_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = out.select("run_id", "topic", *[F.coalesce(c, zero).alias(c) for c in counts], "settings_ok")
     passed = (F.col("settings_ok") & (F.col("rejected") == 0) & (F.col("late_events") == 0)
               & (F.col("bad_key_windows") == 0) & (F.col("bad_windows") == 0))
-    return out.withColumn("passed", F.coalesce(passed, F.lit(False)))
+    report = out.withColumn("passed", F.coalesce(passed, F.lit(False)))
+    if out_path is not None:
+        sinks.merge_report(report, out_path)
+    return report

@@ -15,7 +15,7 @@ from soakwin.functions.properties import parse_settings, settings_by_topic
 from soakwin.operators import records, windows
 from soakwin.operators.checks import enforce
 from soakwin.session import maybe_broadcast
-from soakwin.sources import tables
+from soakwin.sources import sinks, tables
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,16 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.topic_records(tables.topic_messages(spark, data_dir))
 
 
-def dedupe_replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record once with all its columns and the number of landed copies."""
-    return records.records_with_copies(tables.topic_messages(spark, data_dir))
+def dedupe_replayed_records(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Each record once with all its columns and the number of landed copies.
+
+    With ``out_path`` the records are also merged into the record table
+    there; a later landing adds its new records and no duplicates.
+    """
+    out = records.records_with_copies(tables.topic_messages(spark, data_dir))
+    if out_path is not None:
+        sinks.merge_records(out, out_path)
+    return out
 
 
 def decode_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +53,12 @@ def decode_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events(spark, data_dir).drop("timestamp")
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records the strict rule rejects, with the first reason."""
-    return records.quarantined_records(tables.topic_messages(spark, data_dir))
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Records the strict rule rejects, with the first reason; written to ``out_path`` when given."""
+    out = records.quarantined_records(tables.topic_messages(spark, data_dir))
+    if out_path is not None:
+        sinks.write_table(out, out_path)
+    return out
 
 
 def lenient_strict_diff(spark: SparkSession, data_dir: str) -> DataFrame:
