@@ -1,11 +1,10 @@
 """Run the streaming soak counter over a landed topic, one minute of records per micro-batch.
 
 A landed topic table is replayed the way its consumer read it: each record
-once, minute by minute of record timestamp. The records are staged once,
-partitioned by topic and minute; each minute is then appended to the topic's
-landing folder, and the stream is triggered with ``availableNow`` from its
-checkpoint, so every minute becomes one micro-batch and every trigger is a
-restart from the checkpoint. Against a live broker the same job reads the
+once, minute by minute of record timestamp. Each minute is appended to the
+topic's landing folder, and the stream is triggered with ``availableNow``
+from its checkpoint, so every minute becomes one micro-batch and every
+trigger is a restart from the checkpoint. Against a live broker the same job reads the
 topic with ``soakwin.sources.kafka.topic_stream`` instead.
 """
 
@@ -82,21 +81,17 @@ class TopicReplay:
         self.strict = strict
         self.out_dir = out_dir.rstrip("/")
         self.work_dir = (work_dir or scratch_path(spark, "topic-replay")).rstrip("/")
-        self.stage_dir = f"{self.work_dir}/staged"
-        staged = (
-            messages.dropDuplicates(RECORD_KEY)
-            .withColumn("batch_ms", F.unix_millis(batch_minute(F.col("timestamp"))))
-            .withColumn("topic_part", F.col("topic"))
-        )
-        staged.write.mode("overwrite").partitionBy("topic_part", "batch_ms").parquet(self.stage_dir)
+        self.messages = messages
         settings = {r["topic"]: r for r in settings_by_topic(runs).collect()}
+        # The replay's schedule: one row per topic and minute of record
+        # timestamp, a small table however large the log is.
         minutes = (
-            spark.read.parquet(self.stage_dir).select("topic_part", "batch_ms").distinct()
-            .orderBy("topic_part", "batch_ms").collect()
+            messages.select("topic", F.unix_millis(batch_minute(F.col("timestamp"))).alias("batch_ms"))
+            .distinct().orderBy("topic", "batch_ms").collect()
         )
         self.topics: dict[str, TopicRun] = {}
-        for i, row in enumerate(minutes):
-            topic = row["topic_part"]
+        for row in minutes:
+            topic = row["topic"]
             if topic not in self.topics:
                 s = settings.get(topic)
                 self.topics[topic] = TopicRun(
@@ -111,10 +106,17 @@ class TopicReplay:
             self.topics[topic].minutes.append(row["batch_ms"])
 
     def land(self, run: TopicRun, minute_ms: int) -> None:
-        """Append one minute of the topic's records to its landing folder."""
+        """Append one minute of the topic's records, each record once, to its landing folder.
+
+        The topic and timestamp-range filter reaches the Parquet scan, so row
+        groups outside the minute are skipped by their statistics.
+        """
+        start = F.timestamp_millis(F.lit(minute_ms))
+        end = F.timestamp_millis(F.lit(minute_ms + 60_000))
         (
-            self.spark.read.parquet(self.stage_dir)
-            .where((F.col("topic_part") == run.topic) & (F.col("batch_ms") == minute_ms))
+            self.messages
+            .where((F.col("topic") == run.topic) & (F.col("timestamp") >= start) & (F.col("timestamp") < end))
+            .dropDuplicates(RECORD_KEY)
             .select(*[f.name for f in TOPIC_SCHEMA.fields])
             .write.mode("append").parquet(run.land_dir)
         )
