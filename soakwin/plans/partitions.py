@@ -10,7 +10,7 @@ from soakwin.functions.properties import parse_settings, settings_by_topic
 from soakwin.operators import approx, ordered
 from soakwin.operators.records import RECORD_KEY, strict_events, unique_records
 from soakwin.operators.settings import require_valid, validate_settings
-from soakwin.session import maybe_broadcast
+from soakwin.session import materialize, maybe_broadcast
 from soakwin.sources import tables
 
 
@@ -18,6 +18,15 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.topic_messages(spark, data_dir)
 
 
+def _ordered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded events for the offset-ordered walks, written once to the checkpoint folder.
+
+    A walk reads its input twice (per-block summaries and the in-block pass);
+    reading back narrow rows is far cheaper than decoding the payloads again.
+    """
+    return materialize(strict_events(_messages(spark, data_dir)).select(*RECORD_KEY, "user_id", "time_ms"))
+
+
 def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records repeating the previous offset's payload: producer retries."""
     return ordered.producer_retry_duplicates(unique_records(_messages(spark, data_dir), "value"))
@@ -40,13 +49,13 @@ def ingest_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_disorder_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far event times trail each partition's running maximum."""
-    return ordered.event_disorder_per_partition(strict_events(_messages(spark, data_dir)))
+    return ordered.event_disorder_per_partition(_ordered_events(spark, data_dir))
 
 
 def clock_fault_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative times and jumps far ahead of a partition's earlier events."""
     delays = maybe_broadcast(settings_by_topic(tables.soak_runs(spark, data_dir)))
-    return ordered.clock_fault_events(strict_events(_messages(spark, data_dir)), delays)
+    return ordered.clock_fault_events(_ordered_events(spark, data_dir), delays)
 
 
 def throughput_meter(spark: SparkSession, data_dir: str, every: int = 200_000, size: int = 32) -> DataFrame:
@@ -62,7 +71,7 @@ def approx_keys_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of event lag behind the partition maximum, per topic."""
-    lagged = ordered.with_lag_behind_max(strict_events(_messages(spark, data_dir)).select(*RECORD_KEY, "time_ms"))
+    lagged = ordered.with_lag_behind_max(_ordered_events(spark, data_dir).select(*RECORD_KEY, "time_ms"))
     return approx.approx_lag_quantiles(lagged)
 
 
