@@ -1,9 +1,10 @@
 """Streams of files and of generated slices.
 
 ``DumpFileStream`` counts JSON-lines dump files as they arrive: each dump
-directory is one stream, its files arrive in modification order, one file
-per micro-batch, read as text lines with a declared schema; the file source's
-checkpoint records which files were read, so a restart never reads one twice.
+directory is one stream, its files arrive in modification order and each
+trigger reads the one file landed since the last, as text lines with a
+declared schema; the file source's checkpoint records which files were
+read, so a restart never reads one twice.
 
 ``GeneratorStream`` is the event generator as an endless stream: Spark's
 ``rate-micro-batch`` source hands out one slice number per micro-batch and
@@ -37,17 +38,18 @@ class DumpFileStream:
         self.out_dir = out_dir.rstrip("/")
 
     def land_file(self, lines: DataFrame, name: str) -> None:
-        """Write one dump file's lines, in line order, as one text file of the landing folder."""
-        (
-            lines.orderBy("line_no").select("line").coalesce(1)
-            .write.mode("overwrite").option("lineSep", "\n").text(f"{self.land_dir}/{name}")
-        )
+        """Write one dump file's lines as text under the landing folder.
+
+        Exactly one dump file is landed per trigger, so its lines may be
+        written by many tasks: counting does not depend on line order.
+        """
+        lines.select("line").write.mode("overwrite").option("lineSep", "\n").text(f"{self.land_dir}/{name}")
 
     def trigger(self) -> None:
         use_current_watermark_for_late_rows(self.spark)
         lines = (
             self.spark.readStream.schema("value STRING")
-            .option("lineSep", "\n").option("maxFilesPerTrigger", 1)
+            .option("lineSep", "\n")
             .text(f"{self.land_dir}/*")
         )
         events = with_lenient_decode(lines, F.col("value")).where("valid").select("user_id", "time_ms")

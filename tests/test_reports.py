@@ -166,3 +166,17 @@ def test_window_alerts_and_agreement_on_late_data(spark, tmp_path):
     assert all(r["partitions"] == 1 and r["skew_ms"] == 0 for r in skew)
     first = stream_replay.first_failure_per_run(spark, folder).collect()
     assert len(first) == 1 and first[0]["window_start_ms"] == 0
+
+
+def test_missing_keys_chunked_matches_unchunked(spark, odd_dir):
+    """Small chunks put chunk edges and empty chunks in every window."""
+    from soakwin.functions.properties import settings_by_topic
+    from soakwin.operators import windows
+    from soakwin.sources import tables
+
+    kw = whole_log.key_window_stats(spark, odd_dir)
+    settings = settings_by_topic(tables.soak_runs(spark, odd_dir))
+    want = sorted(tuple(r) for r in windows.missing_keys_per_window(kw, settings).collect())
+    for chunk in (1, 3, 50):
+        got = sorted(tuple(r) for r in windows.missing_keys_per_window(kw, settings, chunk).collect())
+        assert got == want

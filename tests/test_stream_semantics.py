@@ -120,3 +120,14 @@ def test_soak_counter_stream_matches_replay(spark, late_tables, sf_small):
         replayed = sorted(tuple(r) for r in stream_replay.soak_event_counter(spark, folder).collect())
         streamed = sorted(tuple(r) for r in streaming_jobs.soak_event_counter_stream(spark, folder).collect())
         assert streamed == replayed
+
+
+def test_file_stream_matches_replay(spark):
+    import os
+
+    from soakwin.plans import dumps
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    replayed = sorted(tuple(r) for r in dumps.file_recount_replay(spark, folder).collect())
+    streamed = sorted(tuple(r) for r in streaming_jobs.file_stream_recount(spark, folder).collect())
+    assert replayed and streamed == replayed
