@@ -131,3 +131,14 @@ def test_file_stream_matches_replay(spark):
     replayed = sorted(tuple(r) for r in dumps.file_recount_replay(spark, folder).collect())
     streamed = sorted(tuple(r) for r in streaming_jobs.file_stream_recount(spark, folder).collect())
     assert replayed and streamed == replayed
+
+
+def test_many_keys_stream_matches_replay_and_records_state(spark, sf_small):
+    from soakwin.plans import generator
+
+    windows, metrics = streaming_jobs.run_many_keys_stream(spark, sf_small, num_keys=500)
+    streamed = sorted(tuple(r) for r in windows.collect())
+    replayed = sorted(tuple(r) for r in generator.many_keys_soak(spark, sf_small, num_keys=500).collect())
+    assert streamed == replayed
+    m = metrics.collect()
+    assert any(r["input_rows"] > 0 and r["state_rows"] > 0 for r in m)
