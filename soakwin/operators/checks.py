@@ -16,7 +16,3 @@ def enforce(df: DataFrame, ok: Column | str, message: str) -> DataFrame:
     """Return ``df`` unchanged, failing the job on the first row whose ``ok`` is not true."""
     ok_col = F.col(ok) if isinstance(ok, str) else ok
     return df.where(F.assert_true(F.coalesce(ok_col, F.lit(False)), F.lit(message)).isNull())
-
-
-class CheckFailed(RuntimeError):
-    """A strict check found a failing row."""
