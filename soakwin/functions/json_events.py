@@ -6,7 +6,7 @@ The offline recount's rule is lenient: either member may also be a JSON string
 of an optional sign and ASCII digits.
 
 Both run inside the JVM. ``try_parse_json`` parses into a VARIANT with a
-strict parser (no single quotes, comments, leading zeros or repeated names),
+strict parser (no single quotes, comments or leading zeros),
 and the variant's own type tells an integer literal (``BIGINT``) from a
 decimal (``DECIMAL``), an exponent form (``DOUBLE``) or a string. The text is
 parsed once, wrapped in brackets: the parser stops after the first value, so
@@ -51,11 +51,22 @@ def payload_text(value: Column) -> Column:
 def _parse_stage(df: DataFrame, text: Column) -> DataFrame:
     """Parse the text once and pull out both members as variants.
 
-    Expressions are given as SQL text so that each stage is one call into
-    the JVM rather than one call per column object.
+    Repeated member names are accepted while parsing (the last value wins);
+    only a repeated ``time`` or ``userId`` matters, and that is checked
+    separately. The setting is read when the expression is analysed, so it is
+    switched on just while the parse expression is built. Expressions are
+    given as SQL text so that each stage is one call into the JVM rather than
+    one call per column object.
     """
-    parsed = df.select("*", text.alias(f"{_TMP}text")).selectExpr(
-        "*", f"try_parse_json(concat('[', {_TMP}text, ']')) AS {_TMP}w")
+    spark = df.sparkSession
+    key = "spark.sql.variant.allowDuplicateKeys"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        parsed = df.select("*", text.alias(f"{_TMP}text")).selectExpr(
+            "*", f"try_parse_json(concat('[', {_TMP}text, ']')) AS {_TMP}w")
+    finally:
+        spark.conf.set(key, previous)
     return parsed.selectExpr(
         "*",
         f"({_TMP}w IS NOT NULL AND try_variant_get({_TMP}w, '$[1]', 'variant') IS NULL"
@@ -69,6 +80,12 @@ def _drop_tmp(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(_TMP)])
 
 
+def _twice(text: str, name: str) -> str:
+    """SQL: the quoted name occurs at least twice in the text (a cheap pre-check)."""
+    quoted = f"'\"{name}\"'"
+    return f"locate({quoted}, {text}, instr({text}, {quoted}) + 1) > 0"
+
+
 def with_strict_decode(df: DataFrame, text: Column) -> DataFrame:
     """Add reason, user_id and time_ms decoded from ``text`` under the strict rule.
 
@@ -76,9 +93,8 @@ def with_strict_decode(df: DataFrame, text: Column) -> DataFrame:
     ``REJECT_REASONS`` that applies after the text stage (null_value and
     not_utf8 are decided on the bytes by the caller; a null ``text`` gives a
     null reason here). A repeated ``time`` or ``userId`` member makes that
-    member bad; the parser refuses repeated names, so such payloads are told
-    apart by listing the object's top-level names, which is only done for
-    payloads the parser refused.
+    member bad; other repeated members play no part. Top-level names are only
+    listed for payloads where one of the two names occurs twice in the text.
     """
     t = _TMP
     staged = _parse_stage(df, text).selectExpr(
@@ -86,25 +102,21 @@ def with_strict_decode(df: DataFrame, text: Column) -> DataFrame:
         f"schema_of_variant({t}tv) AS {t}tt",
         f"schema_of_variant({t}uv) AS {t}ut",
         f"({t}text RLIKE '^{_WS}*[{{]' AND {t}text RLIKE '[}}]{_WS}*$') AS {t}brace",
-        f"CASE WHEN NOT {t}json THEN json_object_keys({t}text) END AS {t}keys",
+        f"CASE WHEN {t}json AND ({_twice(t + 'text', TIME_FIELD)} OR {_twice(t + 'text', USER_FIELD)})"
+        f" THEN json_object_keys({t}text) END AS {t}keys",
     ).selectExpr(
         "*",
         f"coalesce(size(filter({t}keys, k -> k = '{TIME_FIELD}')), 0) AS {t}nt",
         f"coalesce(size(filter({t}keys, k -> k = '{USER_FIELD}')), 0) AS {t}nu",
     )
-    time_literal = f"{t}text RLIKE '\"{TIME_FIELD}\"{_WS}*:{_WS}*-?(0|[1-9][0-9]*){_WS}*[,}}]'"
-    repeated = f"({t}nt > 1 OR {t}nu > 1)"
     reason = f"""CASE
         WHEN {t}text IS NULL THEN NULL
-        WHEN {repeated} AND {t}nt = 0 THEN 'missing_time'
-        WHEN {repeated} AND ({t}nt > 1 OR NOT {time_literal}) THEN 'bad_time'
-        WHEN {repeated} THEN 'bad_user_id'
         WHEN NOT {t}json THEN 'not_json'
         WHEN NOT {t}brace THEN 'not_object'
         WHEN {t}tv IS NULL THEN 'missing_time'
-        WHEN {t}tt <> 'BIGINT' THEN 'bad_time'
+        WHEN {t}nt > 1 OR {t}tt <> 'BIGINT' THEN 'bad_time'
         WHEN {t}uv IS NULL THEN 'missing_user_id'
-        WHEN {t}ut <> 'BIGINT' THEN 'bad_user_id'
+        WHEN {t}nu > 1 OR {t}ut <> 'BIGINT' THEN 'bad_user_id'
     END AS reason"""
     out = staged.selectExpr("*", reason).selectExpr(
         "*",
