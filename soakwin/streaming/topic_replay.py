@@ -133,6 +133,9 @@ class TopicReplay:
             .trigger(availableNow=True)
             .start()
         )
+        # Per-batch counts published in the query's progress reports.
+        events = events.observe(
+            "ingest", F.count(F.lit(1)).alias("events"), F.max("time_ms").alias("max_time_ms"))
         sink = SoakSink(self.out_dir, self.fmt, run.expected_count, run.num_keys_expected,
                         strict=self.strict, extra={"topic": run.topic}, stream_id=run.stream_id)
         query = (
