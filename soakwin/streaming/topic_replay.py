@@ -44,7 +44,7 @@ KEY_WINDOW_SCHEMA = "user_id BIGINT, window_start_ms BIGINT, cnt BIGINT, first_t
 def decoded_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a (streaming or batch) record frame into strict events and quarantined records."""
     text = payload_text(F.col("value"))
-    base = records.select(*RECORD_KEY, "value", text.alias("value_text"))
+    base = records.select(*RECORD_KEY, "timestamp", "value", text.alias("value_text"))
     dec = with_strict_decode(base, F.col("value_text"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -52,7 +52,7 @@ def decoded_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         .otherwise(F.col("reason"))
     )
     dec = dec.withColumn("reason", reason)
-    events = dec.where(F.col("reason").isNull()).select(*RECORD_KEY, "user_id", "time_ms")
+    events = dec.where(F.col("reason").isNull()).select(*RECORD_KEY, "timestamp", "user_id", "time_ms")
     bad = dec.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "value_text", "reason")
     return events, bad
 
@@ -210,3 +210,30 @@ def bucket_counter_run(replay: "TopicReplay", out_dir: str) -> dict:
             query.awaitTermination()
         outputs[run.topic] = target
     return outputs
+
+
+def overflow_alert_run(replay: "TopicReplay", out_dir: str, max_count: int = 4) -> dict:
+    """Run the early overflow alert stream over every topic of ``replay``, one minute per trigger.
+
+    Returns ``{topic: output folder}`` of alerts (user_id, window_start_ms,
+    alert_minute_ms, cnt_at_alert) written by a file sink under its own checkpoint.
+    """
+    from soakwin.streaming.overflow_alerts import overflow_alert_stream
+
+    outputs = {}
+    for run in replay.topics.values():
+        target = f"{out_dir.rstrip('/')}/{run.stream_id}"
+        checkpoint = f"{replay.work_dir}/alert-checkpoints/{run.stream_id}"
+        for minute in run.minutes:
+            replay.land(run, minute)
+            source = replay.spark.readStream.schema(TOPIC_SCHEMA).parquet(run.land_dir)
+            events, _ = decoded_events(source)
+            query = (
+                overflow_alert_stream(events, run.delay_ms, max_count)
+                .writeStream.outputMode("append").format("parquet")
+                .option("path", target).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start()
+            )
+            query.awaitTermination()
+        outputs[run.topic] = target
+    return outputs

@@ -142,3 +142,11 @@ def test_many_keys_stream_matches_replay_and_records_state(spark, sf_small):
     assert streamed == replayed
     m = metrics.collect()
     assert any(r["input_rows"] > 0 and r["state_rows"] > 0 for r in m)
+
+
+def test_overflow_alert_stream_matches_replay(spark, late_tables, sf_small):
+    for folder, max_count in ((late_tables, 1), (sf_small, 4)):
+        replayed = sorted(tuple(r) for r in stream_replay.stream_overflow_alerts(spark, folder, max_count).collect())
+        streamed = sorted(tuple(r) for r in
+                          streaming_jobs.stream_overflow_alerts_stream(spark, folder, max_count).collect())
+        assert streamed == replayed and replayed
