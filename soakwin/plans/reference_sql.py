@@ -274,3 +274,46 @@ one AS (
   FROM soak_runs r LEFT JOIN kv k ON k.run_id = r.run_id GROUP BY r.run_id
 )
 SELECT *, generators * events_per_key AS expected_count FROM one"""
+
+QUARANTINE_BAD_MESSAGES = f"""WITH {_STRICT},
+why AS (
+  SELECT topic, "partition", "offset", t AS value_text,
+    CASE
+      WHEN value IS NULL THEN 'null_value'
+      WHEN t IS NULL THEN 'not_utf8'
+      WHEN jt IS NULL THEN 'not_json'
+      WHEN json_type(jt) <> 'OBJECT' THEN 'not_object'
+      WHEN json_type(jt, '$.time') IS NULL THEN 'missing_time'
+      WHEN tt NOT IN ('BIGINT', 'UBIGINT') OR TRY_CAST(json_extract_string(jt, '$.time') AS BIGINT) IS NULL
+        THEN 'bad_time'
+      WHEN json_type(jt, '$.userId') IS NULL THEN 'missing_user_id'
+      WHEN ut NOT IN ('BIGINT', 'UBIGINT') OR TRY_CAST(json_extract_string(jt, '$.userId') AS BIGINT) IS NULL
+        THEN 'bad_user_id'
+    END AS reason
+  FROM typed
+)
+SELECT * FROM why WHERE reason IS NOT NULL"""
+
+TOPIC_RECORDS = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+       try(decode(value)) AS value_text
+FROM topic_messages"""
+
+EVENT_TIMESTAMPS = f"""WITH {_STRICT}
+SELECT topic, "partition", "offset", time_ms, make_timestamp(time_ms * 1000) AS event_ts FROM ev"""
+
+DUMP_FILE_VALIDATION = f"""WITH {_LENIENT},
+j AS (
+  SELECT d.file_path, d.line_no, d.line, o.file_path IS NOT NULL AS valid,
+         regexp_full_match(d.line, '[ \\t\\r]*') AS blank,
+         d.line = lag(d.line) OVER (PARTITION BY d.file_path ORDER BY d.line_no)
+           AND lag(d.line_no) OVER (PARTITION BY d.file_path ORDER BY d.line_no) = d.line_no - 1 AS repeated
+  FROM dl d LEFT JOIN lines_ok o USING (file_path, line_no)
+)
+SELECT file_path, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid_lines,
+       count(*) FILTER (WHERE NOT valid AND blank) AS blank_lines,
+       count(*) FILTER (WHERE NOT valid AND NOT blank) AS rejected_lines,
+       count(*) FILTER (WHERE repeated) AS repeated_lines,
+       coalesce(bool_or(line_no = 1 AND starts_with(line, chr(65279))), false) AS has_bom,
+       arg_max(valid, line_no) AS last_line_valid
+FROM j GROUP BY file_path"""
