@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soakwin.functions.event_time import WINDOW_MS, batch_minute, minute_bucket, truncated_div
-from soakwin.functions.properties import DEFAULT_WINDOW_MS, settings_by_topic
+from soakwin.functions.properties import DEFAULT_WINDOW_MS, parse_settings, settings_by_topic
 from soakwin.operators import replay
 from soakwin.operators.records import RECORD_KEY, decoded_records
+from soakwin.operators.settings import validate_settings
 from soakwin.session import materialize, maybe_broadcast
 from soakwin.sources import sinks, tables
 
@@ -295,9 +296,6 @@ def soak_run_report(spark: SparkSession, data_dir: str, out_path: str | None = N
     With ``out_path`` the report is merged into the report table there,
     partitioned by run_id, so a re-run replaces its run's earlier row.
     """
-    from soakwin.functions.properties import parse_settings
-    from soakwin.operators.settings import validate_settings
-
     r = build_replay(spark, data_dir)
     runs = tables.soak_runs(spark, data_dir)
     messages = tables.topic_messages(spark, data_dir)
