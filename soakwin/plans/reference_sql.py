@@ -317,3 +317,49 @@ SELECT file_path, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid_line
        coalesce(bool_or(line_no = 1 AND starts_with(line, chr(65279))), false) AS has_bom,
        arg_max(valid, line_no) AS last_line_valid
 FROM j GROUP BY file_path"""
+
+STREAM_OVERFLOW_ALERTS = f"""WITH {_STRICT}, {_DELAYS}, {_REPLAY},
+per_batch AS (
+  SELECT topic, user_id, window_start_ms, batch, count(*) AS n
+  FROM judged WHERE window_start_ms + 60000 > watermark_ms GROUP BY ALL
+),
+running AS (
+  SELECT *, sum(n) OVER (PARTITION BY topic, user_id, window_start_ms ORDER BY batch) AS cnt_at_alert
+  FROM per_batch
+)
+SELECT topic, user_id, window_start_ms, arg_min(batch, batch) AS alert_minute,
+       arg_min(cnt_at_alert, batch) AS cnt_at_alert
+FROM running WHERE cnt_at_alert > 4 GROUP BY topic, user_id, window_start_ms"""
+
+BATCH_STREAM_AGREEMENT = f"""WITH {_STRICT}, {_DELAYS}, {_REPLAY},
+fin AS (SELECT DISTINCT topic, final_wm FROM wm),
+whole AS (
+  SELECT j.topic, user_id, window_start_ms, count(*) AS batch_cnt FROM judged j GROUP BY ALL
+),
+b AS (SELECT w.* FROM whole w JOIN fin f USING (topic) WHERE window_start_ms + 60000 <= f.final_wm),
+s AS (SELECT topic, user_id, window_start_ms, cnt AS stream_cnt FROM closed)
+SELECT coalesce(b.topic, s.topic) AS topic, coalesce(b.user_id, s.user_id) AS user_id,
+       coalesce(b.window_start_ms, s.window_start_ms) AS window_start_ms,
+       coalesce(batch_cnt, 0) AS batch_cnt, coalesce(stream_cnt, 0) AS stream_cnt
+FROM b FULL OUTER JOIN s USING (topic, user_id, window_start_ms)
+WHERE coalesce(batch_cnt, 0) <> coalesce(stream_cnt, 0)"""
+
+FIRST_FAILURE_PER_RUN = f"""WITH {_STRICT}, {_DELAYS}, {_REPLAY},
+t AS (
+  SELECT c.topic, window_start_ms, count(*) AS num_keys,
+         count(*) FILTER (WHERE coalesce(cnt <> d.expected_count, true)) AS bad_key_windows,
+         coalesce(count(*) = any_value(d.num_keys_expected), false) AS keys_ok
+  FROM closed c LEFT JOIN delays d USING (topic) GROUP BY c.topic, window_start_ms
+),
+f AS (
+  SELECT topic, min(window_start_ms) AS window_start_ms FROM t
+  WHERE NOT (keys_ok AND bad_key_windows = 0) GROUP BY topic
+),
+bad AS (
+  SELECT c.topic, c.window_start_ms, arg_min(user_id, user_id) AS first_bad_user,
+         arg_min(cnt, user_id) AS first_bad_cnt
+  FROM closed c LEFT JOIN delays d USING (topic)
+  WHERE coalesce(cnt <> d.expected_count, true) GROUP BY c.topic, c.window_start_ms
+)
+SELECT f.topic, f.window_start_ms, t.bad_key_windows, t.keys_ok, bad.first_bad_user, bad.first_bad_cnt
+FROM f JOIN t USING (topic, window_start_ms) LEFT JOIN bad USING (topic, window_start_ms)"""

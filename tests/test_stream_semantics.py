@@ -150,3 +150,22 @@ def test_overflow_alert_stream_matches_replay(spark, late_tables, sf_small):
         streamed = sorted(tuple(r) for r in
                           streaming_jobs.stream_overflow_alerts_stream(spark, folder, max_count).collect())
         assert streamed == replayed and replayed
+
+
+def test_replay_reports_match_reference_sql_on_late_data(spark, late_tables):
+    from compare import assert_same_rows
+
+    from soakwin.plans import reference_sql
+
+    cases = {
+        "stream_key_window_stats": (stream_replay.stream_key_window_stats, reference_sql.STREAM_KEY_WINDOW_STATS),
+        "stream_keys_per_window": (stream_replay.stream_keys_per_window, reference_sql.STREAM_KEYS_PER_WINDOW),
+        "watermark_late_events": (stream_replay.watermark_late_events, reference_sql.WATERMARK_LATE_EVENTS),
+        "soak_event_counter": (stream_replay.soak_event_counter, reference_sql.SOAK_EVENT_COUNTER),
+        "late_event_rate_by_delay": (stream_replay.late_event_rate_by_delay,
+                                     reference_sql.LATE_EVENT_RATE_BY_DELAY),
+        "batch_stream_agreement": (stream_replay.batch_stream_agreement, reference_sql.BATCH_STREAM_AGREEMENT),
+        "first_failure_per_run": (stream_replay.first_failure_per_run, reference_sql.FIRST_FAILURE_PER_RUN),
+    }
+    for name, (job, sql) in cases.items():
+        assert_same_rows(job(spark, late_tables), late_tables, sql)
