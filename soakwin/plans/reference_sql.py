@@ -363,3 +363,83 @@ bad AS (
 )
 SELECT f.topic, f.window_start_ms, t.bad_key_windows, t.keys_ok, bad.first_bad_user, bad.first_bad_cnt
 FROM f JOIN t USING (topic, window_start_ms) LEFT JOIN bad USING (topic, window_start_ms)"""
+
+CLOCK_FAULT_EVENTS = f"""WITH {_STRICT}, {_DELAYS},
+l AS (
+  SELECT e.*, max(time_ms) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
+         coalesce(d.delay_ms, 60000) AS delay
+  FROM ev e LEFT JOIN delays d USING (topic)
+)
+SELECT topic, "partition", "offset", user_id, time_ms,
+       CASE WHEN time_ms < 0 THEN 'negative' ELSE 'jump' END AS kind
+FROM l WHERE time_ms < 0 OR (prev_max IS NOT NULL AND time_ms - prev_max > 10 * delay)"""
+
+VALIDATE_RUN_SETTINGS = f"""WITH {_KV},
+one AS (
+  SELECT r.run_id, any_value(r.topic) AS run_topic, list_distinct(list(k.name)) AS present,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsKerPey')) AS BIGINT) AS generators,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsPerKeyPerGenerator')) AS BIGINT)
+      AS events_per_key,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'timeSliceSize')) AS BIGINT) AS slice_ms,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'genPar')) AS BIGINT) AS gen_par,
+    arg_max(k.val, k.pos) FILTER (WHERE k.name = 'topic') AS topic_setting
+  FROM soak_runs r LEFT JOIN kv k ON k.run_id = r.run_id GROUP BY r.run_id
+),
+flags AS (
+  SELECT run_id,
+    list_sort(list_filter(['eventsKerPey', 'eventsPerKeyPerGenerator', 'numKeys', 'timeSliceSize', 'topic'],
+                          lambda x: NOT list_contains(coalesce(present, []), x))) AS missing,
+    coalesce(topic_setting <> run_topic, false) AS topic_mismatch,
+    coalesce(gen_par IS NOT NULL AND gen_par IS DISTINCT FROM generators, false) AS gen_par_mismatch,
+    coalesce(generators * events_per_key > 4, false) AS guard_conflict,
+    coalesce(slice_ms <> 60000, false) AS slice_mismatch
+  FROM one
+)
+SELECT *, len(missing) = 0 AND NOT topic_mismatch AND NOT gen_par_mismatch AND NOT guard_conflict
+          AND NOT slice_mismatch AS ok
+FROM flags"""
+
+THROUGHPUT_METER = """WITH
+rec AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp"
+        FROM topic_messages),
+n AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS total FROM rec),
+m AS (SELECT topic, "partition", total,
+             (epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER (PARTITION BY topic, "partition"
+               ORDER BY total)) / 1000.0 AS elapsed_ms
+      FROM n WHERE total % 200000 = 0)
+SELECT topic, "partition", total, elapsed_ms,
+       CASE WHEN elapsed_ms <> 0 THEN 200000 * 1000.0 / elapsed_ms END AS rows_per_sec,
+       CASE WHEN elapsed_ms <> 0 THEN 200000 * 1000.0 / elapsed_ms * 32 / 1048576.0 END AS mb_per_sec,
+       (total * 32 // 1073741824)::BIGINT AS gb_total
+FROM m WHERE elapsed_ms IS NOT NULL"""
+
+PARTITION_WATERMARK_SKEW = f"""WITH {_STRICT}, {_DELAYS}, {_REPLAY},
+per AS (SELECT topic, "partition", batch, max(time_ms) AS m FROM evb GROUP BY ALL),
+grid AS (SELECT DISTINCT b.topic, b.batch, p."partition" FROM batches b JOIN per p USING (topic)),
+run AS (
+  SELECT g.topic, g.batch, g."partition",
+         (SELECT max(m) FROM per q WHERE q.topic = g.topic AND q."partition" = g."partition"
+            AND q.batch <= g.batch) AS run_max
+  FROM grid g
+)
+SELECT topic, batch AS batch_minute, count(run_max) AS partitions, max(run_max) AS fastest_ms,
+       min(run_max) AS slowest_ms, max(run_max) - min(run_max) AS skew_ms
+FROM run GROUP BY topic, batch HAVING count(run_max) > 0"""
+
+STATE_SIZE_PROFILE = f"""WITH {_STRICT}, {_DELAYS}, {_REPLAY},
+after AS (
+  SELECT b.topic, b.batch,
+    greatest(coalesce(max(batch_max) OVER (PARTITION BY b.topic ORDER BY b.batch
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0), 0) - coalesce(d.delay_ms, 60000) AS w
+  FROM batches b LEFT JOIN delays d USING (topic)
+),
+kept AS (
+  SELECT topic, user_id, window_start_ms, min(batch) AS first_batch
+  FROM judged WHERE window_start_ms + 60000 > watermark_ms GROUP BY ALL
+),
+cnt AS (SELECT topic, batch, count(*) AS events_in_batch FROM evb GROUP BY ALL)
+SELECT a.topic, a.batch AS batch_minute, coalesce(c.events_in_batch, 0) AS events_in_batch, a.w AS watermark_ms,
+  (SELECT count(*) FROM kept k WHERE k.topic = a.topic AND k.first_batch <= a.batch
+     AND k.window_start_ms + 60000 > a.w) AS open_key_windows
+FROM after a LEFT JOIN cnt c USING (topic, batch)"""

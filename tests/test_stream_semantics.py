@@ -166,6 +166,13 @@ def test_replay_reports_match_reference_sql_on_late_data(spark, late_tables):
                                      reference_sql.LATE_EVENT_RATE_BY_DELAY),
         "batch_stream_agreement": (stream_replay.batch_stream_agreement, reference_sql.BATCH_STREAM_AGREEMENT),
         "first_failure_per_run": (stream_replay.first_failure_per_run, reference_sql.FIRST_FAILURE_PER_RUN),
+        "state_size_profile": (stream_replay.state_size_profile, reference_sql.STATE_SIZE_PROFILE),
+        "partition_watermark_skew": (stream_replay.partition_watermark_skew,
+                                     reference_sql.PARTITION_WATERMARK_SKEW),
+        "stream_overflow_alerts": (stream_replay.stream_overflow_alerts, reference_sql.STREAM_OVERFLOW_ALERTS),
     }
+    from soakwin.plans import partitions
+
+    cases["clock_fault_events"] = (partitions.clock_fault_events, reference_sql.CLOCK_FAULT_EVENTS)
     for name, (job, sql) in cases.items():
         assert_same_rows(job(spark, late_tables), late_tables, sql)
