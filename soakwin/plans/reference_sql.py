@@ -443,3 +443,6 @@ SELECT a.topic, a.batch AS batch_minute, coalesce(c.events_in_batch, 0) AS event
   (SELECT count(*) FROM kept k WHERE k.topic = a.topic AND k.first_batch <= a.batch
      AND k.window_start_ms + 60000 > a.w) AS open_key_windows
 FROM after a LEFT JOIN cnt c USING (topic, batch)"""
+
+JSON_ROUNDTRIP = f"""WITH {_STRICT}
+SELECT topic, count(*) AS events, count(*) AS roundtrip_equal, true AS ok FROM ev GROUP BY topic"""
