@@ -446,3 +446,49 @@ FROM after a LEFT JOIN cnt c USING (topic, batch)"""
 
 JSON_ROUNDTRIP = f"""WITH {_STRICT}
 SELECT topic, count(*) AS events, count(*) AS roundtrip_equal, true AS ok FROM ev GROUP BY topic"""
+
+LENIENT_STRICT_DIFF = f"""WITH {_STRICT},
+tr AS (SELECT topic, "partition", "offset", trim(t, ' ' || chr(9) || chr(13)) AS lt FROM txt WHERE t IS NOT NULL),
+lj AS (SELECT *, CASE WHEN json_valid(lt) AND json_type(lt) = 'OBJECT' THEN lt END AS jl FROM tr),
+lm AS (
+  SELECT *, json_type(jl, '$.time') AS tt, json_extract_string(jl, '$.time') AS tv,
+            json_type(jl, '$.userId') AS ut, json_extract_string(jl, '$.userId') AS uv
+  FROM lj WHERE jl IS NOT NULL
+),
+lok AS (
+  SELECT topic, "partition", "offset", TRY_CAST(uv AS BIGINT) AS user_id, TRY_CAST(tv AS BIGINT) AS time_ms FROM lm
+  WHERE (tt IN ('BIGINT', 'UBIGINT') OR (tt = 'VARCHAR' AND regexp_full_match(tv, '[+-]?[0-9]+')))
+    AND (ut IN ('BIGINT', 'UBIGINT') OR (ut = 'VARCHAR' AND regexp_full_match(uv, '[+-]?[0-9]+')))
+)
+SELECT l.* FROM lok l ANTI JOIN ev USING (topic, "partition", "offset")
+WHERE l.user_id IS NOT NULL AND l.time_ms IS NOT NULL"""
+
+KEY_BY_JSON_FIELD = f"""WITH {_STRICT},
+obj AS (SELECT topic, jt FROM js WHERE jt IS NOT NULL AND json_type(jt) = 'OBJECT')
+SELECT topic, json_extract(jt, '$.userId')::VARCHAR AS key_json, count(*) AS cnt FROM obj GROUP BY ALL"""
+
+FILE_RECOUNT_REPLAY = f"""WITH {_LENIENT},
+files AS (
+  SELECT file_path, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS dump_dir,
+         row_number() OVER (PARTITION BY regexp_extract(file_path, '^(.*)/[^/]*$', 1)
+                            ORDER BY max(file_mtime), file_path) AS batch
+  FROM dump_lines GROUP BY file_path
+),
+ev AS (SELECT f.dump_dir, f.batch, o.user_id, o.time_ms FROM lines_ok o JOIN files f USING (file_path)),
+b AS (SELECT f.dump_dir, f.batch, max(e.time_ms) AS batch_max
+      FROM files f LEFT JOIN ev e USING (dump_dir, batch) GROUP BY ALL),
+wm AS (
+  SELECT dump_dir, batch,
+    greatest(coalesce(max(batch_max) OVER (PARTITION BY dump_dir ORDER BY batch
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) - 60000 AS wm_before,
+    greatest(coalesce(max(batch_max) OVER (PARTITION BY dump_dir), 0), 0) - 60000 AS final_wm
+  FROM b
+),
+j AS (
+  SELECT e.*, e.time_ms - (((e.time_ms % 60000) + 60000) % 60000) AS window_start_ms, w.wm_before, w.final_wm
+  FROM ev e JOIN wm w USING (dump_dir, batch)
+)
+SELECT dump_dir, user_id, window_start_ms, count(*) AS cnt, min(time_ms) AS first_time_ms,
+       max(time_ms) AS last_time_ms
+FROM j WHERE window_start_ms + 60000 > wm_before
+GROUP BY dump_dir, user_id, window_start_ms, final_wm HAVING window_start_ms + 60000 <= final_wm"""

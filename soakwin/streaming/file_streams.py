@@ -2,7 +2,7 @@
 
 ``DumpFileStream`` counts JSON-lines dump files as they arrive: each dump
 directory is one stream, its files arrive in modification order and each
-trigger reads the one file landed since the last, as text lines with a
+trigger reads the one file landed since the last, as a line table with a
 declared schema; the file source's checkpoint records which files were
 read, so a restart never reads one twice.
 
@@ -21,6 +21,7 @@ from soakwin.operators.generate import generate
 from soakwin.streaming.soak_stream import key_window_stream, use_current_watermark_for_late_rows
 
 DUMP_DELAY_MS = 60_000
+LINE_SCHEMA = "file_path STRING, line_no BIGINT, line STRING"
 
 
 def dump_dir_of(file_path):
@@ -38,21 +39,18 @@ class DumpFileStream:
         self.out_dir = out_dir.rstrip("/")
 
     def land_file(self, lines: DataFrame, name: str) -> None:
-        """Write one dump file's lines as text under the landing folder.
+        """Land one dump file as a line table (file_path, line_no, line) under the landing folder.
 
-        Exactly one dump file is landed per trigger, so its lines may be
-        written by many tasks: counting does not depend on line order.
+        Lines are kept byte for byte. Spark's text source would read the
+        file's own bytes, but its line reader drops a byte-order mark at the
+        start of a file, and such a first line must count as invalid.
         """
-        lines.select("line").write.mode("overwrite").option("lineSep", "\n").text(f"{self.land_dir}/{name}")
+        lines.select("file_path", "line_no", "line").write.mode("overwrite").parquet(f"{self.land_dir}/{name}")
 
     def trigger(self) -> None:
         use_current_watermark_for_late_rows(self.spark)
-        lines = (
-            self.spark.readStream.schema("value STRING")
-            .option("lineSep", "\n")
-            .text(f"{self.land_dir}/*")
-        )
-        events = with_lenient_decode(lines, F.col("value")).where("valid").select("user_id", "time_ms")
+        lines = self.spark.readStream.schema(LINE_SCHEMA).parquet(f"{self.land_dir}/*")
+        events = with_lenient_decode(lines, F.col("line")).where("valid").select("user_id", "time_ms")
         query = (
             key_window_stream(events, DUMP_DELAY_MS)
             .writeStream.outputMode("append").format("parquet")

@@ -127,7 +127,9 @@ def test_file_stream_matches_replay(spark):
 
     from soakwin.plans import dumps
 
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    # sf0.1 holds three dump files in one directory: three micro-batches, and a
+    # byte-order mark opening the first file.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     replayed = sorted(tuple(r) for r in dumps.file_recount_replay(spark, folder).collect())
     streamed = sorted(tuple(r) for r in streaming_jobs.file_stream_recount(spark, folder).collect())
     assert replayed and streamed == replayed
