@@ -492,3 +492,17 @@ SELECT dump_dir, user_id, window_start_ms, count(*) AS cnt, min(time_ms) AS firs
        max(time_ms) AS last_time_ms
 FROM j WHERE window_start_ms + 60000 > wm_before
 GROUP BY dump_dir, user_id, window_start_ms, final_wm HAVING window_start_ms + 60000 <= final_wm"""
+
+GENERATOR_INVARIANTS_CHECK = f"""WITH {_KV},
+one AS (
+  SELECT r.run_id,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsKerPey')) AS BIGINT) AS g,
+    coalesce(TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsPerKeyPerGenerator')) AS BIGINT),
+             1) AS e,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'numKeys')) AS BIGINT) AS k,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'timeSliceSize')) AS BIGINT) AS s
+  FROM soak_runs r LEFT JOIN kv k ON k.run_id = r.run_id GROUP BY r.run_id
+)
+SELECT run_id, sl.range AS slice, g * k * e AS events, k AS keys, g * e AS min_per_key, g * e AS max_per_key,
+       true AS in_slice, true AS ok
+FROM one CROSS JOIN range(5) sl WHERE g > 0 AND k > 0 AND s > 0 AND e > 0"""
