@@ -506,3 +506,57 @@ one AS (
 SELECT run_id, sl.range AS slice, g * k * e AS events, k AS keys, g * e AS min_per_key, g * e AS max_per_key,
        true AS in_slice, true AS ok
 FROM one CROSS JOIN range(5) sl WHERE g > 0 AND k > 0 AND s > 0 AND e > 0"""
+
+SOAK_RUN_REPORT = f"""WITH {_STRICT}, {_DELAYS}, {_REPLAY},
+vone AS (
+  SELECT r.run_id, any_value(r.topic) AS run_topic, list_distinct(list(k.name)) AS present,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsKerPey')) AS BIGINT) AS generators,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsPerKeyPerGenerator')) AS BIGINT)
+      AS events_per_key,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'timeSliceSize')) AS BIGINT) AS slice_ms,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'genPar')) AS BIGINT) AS gen_par,
+    arg_max(k.val, k.pos) FILTER (WHERE k.name = 'topic') AS topic_setting
+  FROM soak_runs r LEFT JOIN kv k ON k.run_id = r.run_id GROUP BY r.run_id
+),
+vok AS (
+  SELECT run_id,
+    len(list_filter(['eventsKerPey', 'eventsPerKeyPerGenerator', 'numKeys', 'timeSliceSize', 'topic'],
+                    lambda x: NOT list_contains(coalesce(present, []), x))) = 0
+    AND NOT coalesce(topic_setting <> run_topic, false)
+    AND NOT coalesce(gen_par IS NOT NULL AND gen_par IS DISTINCT FROM generators, false)
+    AND NOT coalesce(generators * events_per_key > 4, false)
+    AND NOT coalesce(slice_ms <> 60000, false) AS settings_ok
+  FROM vone
+),
+landed AS (SELECT topic, count(*) AS landed_rows FROM topic_messages GROUP BY topic),
+recs AS (SELECT topic, count(*) AS records FROM rec GROUP BY topic),
+evs AS (SELECT topic, count(*) AS events FROM ev GROUP BY topic),
+late AS (SELECT topic, count(*) FILTER (WHERE window_start_ms + 60000 <= watermark_ms) AS late_events
+         FROM judged GROUP BY topic),
+kwin AS (
+  SELECT c.topic, count(*) AS key_windows,
+         count(*) FILTER (WHERE coalesce(cnt <> d.expected_count, true)) AS bad_key_windows
+  FROM closed c LEFT JOIN delays d USING (topic) GROUP BY c.topic
+),
+tot AS (
+  SELECT c.topic, window_start_ms,
+         count(*) FILTER (WHERE coalesce(cnt <> d.expected_count, true)) AS bad,
+         coalesce(count(*) = any_value(d.num_keys_expected), false) AS keys_ok
+  FROM closed c LEFT JOIN delays d USING (topic) GROUP BY c.topic, window_start_ms
+),
+wins AS (SELECT topic, count(*) AS windows, count(*) FILTER (WHERE NOT (keys_ok AND bad = 0)) AS bad_windows
+         FROM tot GROUP BY topic),
+rep AS (
+  SELECT r.run_id, r.topic,
+    coalesce(landed_rows, 0) AS landed_rows, coalesce(records, 0) AS records,
+    coalesce(records, 0) - coalesce(events, 0) AS rejected, coalesce(events, 0) AS events,
+    coalesce(late_events, 0) AS late_events, coalesce(key_windows, 0) AS key_windows,
+    coalesce(bad_key_windows, 0) AS bad_key_windows, coalesce(windows, 0) AS windows,
+    coalesce(bad_windows, 0) AS bad_windows, v.settings_ok
+  FROM soak_runs r LEFT JOIN landed USING (topic) LEFT JOIN recs USING (topic) LEFT JOIN evs USING (topic)
+  LEFT JOIN late USING (topic) LEFT JOIN kwin USING (topic) LEFT JOIN wins USING (topic)
+  LEFT JOIN vok v USING (run_id)
+)
+SELECT *, coalesce(settings_ok AND rejected = 0 AND late_events = 0 AND bad_key_windows = 0
+                   AND bad_windows = 0, false) AS passed
+FROM rep"""
