@@ -560,3 +560,29 @@ rep AS (
 SELECT *, coalesce(settings_ok AND rejected = 0 AND late_events = 0 AND bad_key_windows = 0
                    AND bad_windows = 0, false) AS passed
 FROM rep"""
+
+KAFKA_SINK_PAYLOADS = f"""WITH {_STRICT}
+SELECT topic AS source_topic, "partition", "offset", 'soak-clean' AS topic,
+       encode(json_object('time', time_ms, 'userId', user_id)::VARCHAR) AS value
+FROM ev"""
+
+CUSTOM_WINDOW_COUNTER = f"""WITH {_STRICT}, {_DELAYS}, {_REPLAY},
+bounds AS (
+  SELECT b.topic, b.batch,
+    (greatest(coalesce(max(batch_max) OVER (PARTITION BY b.topic ORDER BY b.batch
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0), 0) - coalesce(d.delay_ms, 60000)) // 60000
+      AS bound
+  FROM batches b LEFT JOIN delays d USING (topic)
+),
+evk AS (SELECT topic, user_id, batch, time_ms // 60000 AS bucket FROM evb),
+closes AS (
+  SELECT k.topic, k.bucket, (SELECT min(batch) FROM bounds b WHERE b.topic = k.topic AND b.bound > k.bucket)
+    AS close_batch
+  FROM (SELECT DISTINCT topic, bucket FROM evk) k
+),
+emits AS (
+  SELECT e.topic, e.user_id, e.bucket, greatest(e.batch, c.close_batch) AS emit_batch, count(*) AS cnt
+  FROM evk e JOIN closes c USING (topic, bucket) WHERE c.close_batch IS NOT NULL GROUP BY ALL
+)
+SELECT e.topic, user_id, bucket, cnt, coalesce(cnt = d.expected_count, false) AS ok
+FROM emits e LEFT JOIN delays d USING (topic)"""

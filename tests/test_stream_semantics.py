@@ -173,6 +173,7 @@ def test_replay_reports_match_reference_sql_on_late_data(spark, late_tables):
                                      reference_sql.PARTITION_WATERMARK_SKEW),
         "stream_overflow_alerts": (stream_replay.stream_overflow_alerts, reference_sql.STREAM_OVERFLOW_ALERTS),
         "soak_run_report": (stream_replay.soak_run_report, reference_sql.SOAK_RUN_REPORT),
+        "custom_window_counter": (stream_replay.custom_window_counter, reference_sql.CUSTOM_WINDOW_COUNTER),
     }
     from soakwin.plans import partitions
 
