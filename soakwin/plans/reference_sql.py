@@ -586,3 +586,77 @@ emits AS (
 )
 SELECT e.topic, user_id, bucket, cnt, coalesce(cnt = d.expected_count, false) AS ok
 FROM emits e LEFT JOIN delays d USING (topic)"""
+
+
+def _generated(generators: str, keys: str, slices: int = 5, seed: int = 0) -> str:
+    """SQL CTEs ``gs`` (settings per run) and ``gen`` (generated events) for the generator jobs."""
+    return f"""{_KV},
+gs AS (
+  SELECT r.run_id, any_value(r.topic) AS topic,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsKerPey')) AS BIGINT) AS kerpey,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'genPar')) AS BIGINT) AS gen_par,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'eventsPerKeyPerGenerator')) AS BIGINT) AS epk,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'numKeys')) AS BIGINT) AS num_keys_expected,
+    TRY_CAST(trim(arg_max(k.val, k.pos) FILTER (WHERE k.name = 'timeSliceSize')) AS BIGINT) AS s
+  FROM soak_runs r LEFT JOIN kv k ON k.run_id = r.run_id GROUP BY r.run_id
+),
+gp AS (
+  SELECT *, {generators} AS g, coalesce(epk, 1) AS e, {keys} AS k, kerpey * epk AS expected_count FROM gs
+),
+gen AS (
+  SELECT run_id, topic, s, id, id // (g * k * e) AS slice, ((id // (k * e)) % g)::INTEGER AS generator,
+         (id // e) % k AS user_id,
+         (id // (g * k * e)) * s + ('0x' || substr(md5(concat_ws(':', {seed}, run_id, id)), 1, 8))::BIGINT % s
+           AS time_ms
+  FROM gp, LATERAL (SELECT range AS id FROM range({slices} * g * k * e))
+  WHERE g > 0 AND k > 0 AND s > 0 AND e > 0
+)"""
+
+
+def _generated_windows(batch: str) -> str:
+    """SQL CTEs judging generated events with ``batch`` as the micro-batch and the slice as delay."""
+    return f""",
+gb AS (SELECT run_id, {batch} AS batch, max(time_ms) AS batch_max, any_value(s) AS s FROM gen GROUP BY ALL),
+gw AS (
+  SELECT run_id, batch,
+    greatest(coalesce(max(batch_max) OVER (PARTITION BY run_id ORDER BY batch
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) - s AS wm_before,
+    greatest(coalesce(max(batch_max) OVER (PARTITION BY run_id), 0), 0) - s AS final_wm
+  FROM gb
+),
+gj AS (
+  SELECT g.run_id, g.user_id, g.time_ms - (((g.time_ms % 60000) + 60000) % 60000) AS window_start_ms,
+         w.wm_before, w.final_wm
+  FROM gen g JOIN gw w ON g.run_id = w.run_id AND {batch} = w.batch
+),
+gclosed AS (
+  SELECT run_id, user_id, window_start_ms, count(*) AS cnt FROM gj
+  WHERE window_start_ms + 60000 > wm_before GROUP BY run_id, user_id, window_start_ms, final_wm
+  HAVING window_start_ms + 60000 <= final_wm
+)"""
+
+
+_TOTALS = """
+SELECT c.run_id, window_start_ms, count(*) AS num_keys,
+       count(*) FILTER (WHERE coalesce(cnt <> p.expected_count, true)) AS bad_key_windows,
+       coalesce(count(*) = any_value(p.num_keys_expected), false) AS keys_ok,
+       coalesce(count(*) = any_value(p.num_keys_expected), false)
+         AND count(*) FILTER (WHERE coalesce(cnt <> p.expected_count, true)) = 0 AS ok
+FROM gclosed c JOIN gp p USING (run_id) GROUP BY c.run_id, window_start_ms"""
+
+GENERATE_EVENTS = f"""WITH {_generated('kerpey', 'num_keys_expected')}
+SELECT run_id, id, slice, generator, user_id, time_ms FROM gen"""
+
+OUT_OF_ORDER_GENERATOR = f"""WITH {_generated('kerpey', 'num_keys_expected')}
+SELECT run_id, topic, generator, slice, user_id, time_ms,
+       json_object('time', time_ms, 'userId', user_id)::VARCHAR AS payload
+FROM gen"""
+
+SOAK_EVENT_COUNTER_IN_PLACE = (f"""WITH {_generated('coalesce(gen_par, 1)', 'num_keys_expected')}"""
+                               + _generated_windows("slice") + _TOTALS)
+
+KAFKA_ROUNDTRIP = (f"""WITH {_generated('kerpey', 'num_keys_expected')}""" + _generated_windows("0") + _TOTALS)
+
+MANY_KEYS_SOAK = (f"""WITH {_generated('kerpey', '1000000')}""" + _generated_windows("slice") + """
+SELECT run_id, window_start_ms, count(*) AS num_keys, min(cnt) AS min_cnt, max(cnt) AS max_cnt
+FROM gclosed GROUP BY run_id, window_start_ms""")
