@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +20,9 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Paths of the intermediate tables written by this process.
+_scratch: list[str] = []
+
 # Row bound under which a side table (settings per run, maxima per
 # micro-batch) is shipped to every task instead of being shuffled.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -38,35 +39,28 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
-
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting falls back to a fresh temporary folder, since there
-    the driver's disk is the only disk.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and written tables: the session's ``spark.checkpoint.dir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="soakwin-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    """A new path under the checkpoint folder for one run of a job; Spark's writers create it."""
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _scratch.append(path)
     return path
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Delete the intermediate tables this process wrote, once the results that read them are stored."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    while _scratch:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_scratch.pop())
+        path.getFileSystem(hadoop).delete(path, True)
+
+
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when its row count is proven to be under ``limit``.
 
