@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soakwin.llm.common import documents, sealed, unsealed
+from soakwin.llm.common import documents, sealed, unsealed, written
 
 # Bits of the filter. Packed into words of 64 it has at most two million
 # rows, which bounds its broadcast (about 32 MB) for any input.
@@ -55,7 +55,9 @@ def mark_duplicates(docs: DataFrame, text: str = "text", row_id: str = "doc_id",
         *unsealed(names, *results), mine.alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     possible = tested.where("repeated")
-    groups = possible.groupBy("text_sha256").agg(F.max(mine).alias("keep_id"), F.count("*").alias("group_size"))
+    # As a table of its own, so that the join can split a text with very many copies over tasks.
+    groups = written(possible.groupBy("text_sha256").agg(
+        F.max(mine).alias("keep_id"), F.count("*").alias("group_size")), "repeated-texts")
     grouped = possible.join(groups, "text_sha256").select(
         *unsealed(names, *results), "keep_id", "group_size", mine.eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     return unique.unionByName(grouped)
