@@ -89,8 +89,9 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", row_id: str
     ``body`` is a hash of the text, ``places`` the lines to remove from it.
     """
     lines = written(host_lines(docs, host, text, row_id), "host-lines")
+    templates = written(template_lines(lines, max_docs), "template-lines")
     removed = (
-        lines.join(template_lines(lines, max_docs), "line").select("row_id", "body", "place", "words").distinct()
+        lines.join(templates, "line").select("row_id", "body", "place", "words").distinct()
         .groupBy("row_id", "body").agg(F.collect_list("place").alias("places"), F.sum("words").alias("words"))
     )
     counted = docs.select(F.col(row_id).alias("row_id"), F.xxhash64(text).alias("body"),

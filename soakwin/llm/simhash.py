@@ -153,6 +153,22 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS, blocks: int = BLO
             .repartition(blocks).mapInArrow(links_within(radius), "a long, b long").distinct())
 
 
+def near_duplicate_groups(docs: DataFrame, text: str = "text", row_id: str = "doc_id", words: int = SHINGLE_WORDS,
+                          radius: int = RADIUS) -> DataFrame:
+    """(id, same, fingerprint, component_id) for every row, without its text; ``same`` is a hash of it."""
+    key = docs.schema[row_id].dataType.simpleString()
+    marked = written(docs.select(
+        F.col(row_id).alias("id"), F.xxhash64(text).alias("same"), shingle_hashes(text_of(text), words).alias("hashes"),
+    ).mapInArrow(fingerprints, f"id {key}, same long, fingerprint long"), "simhash")
+    distinct = written(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash-distinct")
+    roots = components(fingerprint_links(distinct.select("fingerprint"), radius))
+    rooted = written(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")), "simhash-roots")
+    first = written(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash-groups")
+    member = written(rooted.join(first, "root").select("fingerprint", "component_id"), "simhash-members")
+    return marked.join(member, "fingerprint").select("id", "same", "fingerprint", "component_id")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", row_id: str = "doc_id", words: int = SHINGLE_WORDS,
                     radius: int = RADIUS) -> DataFrame:
     """Add ``fingerprint`` (long) and ``component_id``: the smallest id that links lead to.
@@ -164,23 +180,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", row_id: str = "doc_id",
     the same name.
     """
     rows, names = sealed(docs)
-    key = rows.schema[names[row_id]].dataType.simpleString()
-    marked = written(rows.select(
-        F.col(names[row_id]).alias("id"), F.xxhash64(names[text]).alias("same"), shingle_hashes(text_of(names[text]), words).alias("hashes"),
-    ).mapInArrow(fingerprints, f"id {key}, same long, fingerprint long"), "simhash")
-    distinct = written(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash-distinct")
-    roots = components(fingerprint_links(distinct.select("fingerprint"), radius))
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    member = rooted.join(first, "root").select("fingerprint", "component_id")
-    found = marked.join(member, "fingerprint").groupBy("id", "same").agg(
-        F.first("fingerprint").alias("fingerprint"), F.first("component_id").alias("component_id"))
+    found = near_duplicate_groups(rows, names[text], names[row_id], words, radius).dropDuplicates(["id", "same"])
     return rows.join(found, F.col(names[row_id]).eqNullSafe(found["id"]) & (F.xxhash64(names[text]) == found["same"])).select(
         *unsealed(names, "fingerprint", "component_id"), "fingerprint", "component_id")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and the smallest id among its near-duplicates."""
-    return near_duplicates(documents(spark, data_dir).select("doc_id", "text")).select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    return near_duplicate_groups(documents(spark, data_dir)).select(
+        F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
