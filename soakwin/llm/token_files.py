@@ -137,14 +137,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
     # Sums first by shard, a row each, then by block within its shard.
-    sized = spark.read.schema(BLOCK).parquet(f"{path}/blocks").select("shard", "block", F.expr(
-        "octet_length(lengths)").alias("docs"), "lengths").mapInArrow(_block_sizes, "shard int, block int, tokens long")
+    sized = blocks.select("shard", "block", "lengths").mapInArrow(_block_sizes, "shard int, block int, tokens long")
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = sized.groupBy("shard").agg(F.sum("tokens").alias("tokens")).select(
         "shard", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("shard_start"))
     within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sized.withColumn("block_start", F.coalesce(F.sum("tokens").over(within), F.lit(0))).join(shards, "shard").select(
-        "shard", "block", (F.col("shard_start") + F.col("block_start")).alias("before"))
+    # As a table of its own it is known to be small, and the blocks need no shuffle to meet it.
+    starts = written(sized.withColumn("block_start", F.coalesce(F.sum("tokens").over(within), F.lit(0))).join(shards, "shard").select(
+        "shard", "block", (F.col("shard_start") + F.col("block_start")).alias("before")), "block-starts")
     return blocks.join(starts, ["shard", "block"]).mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
