@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from soakwin.llm.common import worker_cache
 
 END_ID = 2
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
 
 # White space, a space, then white space or the end: here a tokenizer that puts
 # a space before its word looks past that space, so such texts aren't cut.
@@ -40,12 +41,14 @@ class Encoder:
         self.ids, self.used = np.empty(1 << 20, np.uint32), 0
         self.starts, self.lengths = np.empty(1 << 18, np.int64), np.empty(1 << 18, np.int64)
 
-    def _encode(self, words: list[str]) -> list:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _indexed(self, words: list[str]) -> np.ndarray:
-        """Where each of the distinct words stands in the tables, encoding those not met before."""
-        new = [w for w in words if w not in self.index]
+    def _indexed(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands in the tables, encoding those not met before."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.index]
         if new:
             found = self._encode(new)
             lengths = np.fromiter(map(len, found), np.int64, len(new))
@@ -54,12 +57,23 @@ class Encoder:
                 self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
             while at + len(new) > len(self.starts):
                 self.starts, self.lengths = (np.concatenate([x, np.empty_like(x)]) for x in (self.starts, self.lengths))
-            self.ids[self.used:self.used + n] = np.fromiter((i for ids in found for i in ids), np.uint32, n)
+            self.ids[self.used:self.used + n] = np.fromiter(chain.from_iterable(found), np.uint32, n)
             self.starts[at:at + len(new)] = self.used + np.cumsum(lengths) - lengths
             self.lengths[at:at + len(new)] = lengths
             self.used += n
             self.index.update(zip(new, range(at, at + len(new))))
-        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        places = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))
+        return places[coded.indices.to_numpy(zero_copy_only=False)]
+
+    def _stems_and_tails(self, words: pa.Array) -> np.ndarray:
+        """Two places for each word: commas and full stops after its last letter are tokens of their own."""
+        stems = pc.utf8_rtrim(words, ".,")
+        stems = pc.if_else(pc.utf8_is_alpha(pc.utf8_slice_codeunits(stems, -1)), stems, words)
+        cut = pc.subtract(pc.binary_length(words), pc.binary_length(stems)).to_numpy(zero_copy_only=False)
+        tails = np.full(len(words), "", object)
+        some = np.flatnonzero(cut)
+        tails[some] = [w[-n:] for w, n in zip(words.take(pa.array(some)).to_pylist(), cut[some].tolist())]
+        return np.stack([self._indexed(stems), self._indexed(pa.array(tails, pa.string()))], axis=1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each closed by the end id, and how many each text has."""
@@ -77,16 +91,17 @@ class Encoder:
             whole = np.flatnonzero(wide.to_numpy(zero_copy_only=False))
             words = pc.if_else(pa.array(first), words, pc.binary_join_element_wise("", words, " "))
         else:
-            pieces = pc.ascii_split_whitespace(texts)
+            # These tokenizers ignore case, so a word in two cases is one.
+            pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
             per_text = pieces.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
             words, whole = pieces.flatten(), ()
         coded = words.dictionary_encode()
-        at = self._indexed(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        at = self._stems_and_tails(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)].ravel()
         lengths, starts = self.lengths[at], self.starts[at]
         ends = np.cumsum(lengths)
         flat = self.ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
         # Ids before each text's end: the end ids go there.
-        closed = np.concatenate([[0], ends])[np.cumsum(per_text)]
+        closed = np.concatenate([[0], ends])[2 * np.cumsum(per_text)]
         if len(whole):
             parts = np.split(flat, closed[:-1])
             for i, ids in zip(whole, self._encode([texts[int(i)].as_py() for i in whole])):
