@@ -90,10 +90,11 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", row_id: str
     """
     lines = written(host_lines(docs, host, text, row_id), "host-lines")
     templates = written(template_lines(lines, max_docs), "template-lines")
-    removed = (
+    # As tables of their own these are known to be small, and the measures are taken once.
+    removed = written(
         lines.join(templates, "line").select("row_id", "body", "place", "words").distinct()
-        .groupBy("row_id", "body").agg(F.collect_list("place").alias("places"), F.sum("words").alias("words"))
-    )
+        .groupBy("row_id", "body").agg(F.collect_list("place").alias("places"), F.sum("words").alias("words")),
+        "removed-lines")
     counted = docs.select(F.col(row_id).alias("row_id"), F.xxhash64(text).alias("body"),
                           *(c.alias(name) for name, c in measures(text_of(text)).items()))
     schema = counted.withColumnRenamed("hashes", "n_repeat_words").withColumn("n_repeat_words", F.lit(0).cast("long")).schema
