@@ -37,7 +37,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     only the tasks that were reading, not what led to the table.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -68,7 +68,7 @@ def worker_cache() -> dict:
     return sys.modules.setdefault("soakwin_worker_cache", types.ModuleType("soakwin_worker_cache")).__dict__
 
 
-def in_slices(batches: Iterator, column: str, max_bytes: int = 16 << 20) -> Iterator:
+def in_slices(batches: Iterator, column: str, max_bytes: int = 8 << 20) -> Iterator:
     """Cut Arrow batches so that one slice holds about ``max_bytes`` of text, one row at least."""
     import numpy as np
     import pyarrow.compute as pc

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soakwin.llm.common import documents, in_slices, written
-from soakwin.llm.tokenizing import encoder
+from soakwin.llm.tokenizing import encoder, id_type
 from soakwin.session import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -47,47 +47,50 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def token_ids(docs: DataFrame, tokenizer: str, spaced: bool, row_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, ids): each text's ids, end id included, as little-endian unsigned 32-bit integers."""
+    """(doc_id, ids): each text's ids, end id included, as numbers of the tokenizer's ``id_type``."""
+    kind = id_type(tokenizer)
+    width = int(kind[-1])
 
     def encode(batches):
         encode_texts = encoder(tokenizer, spaced).encode
         for part in in_slices(batches, "text"):
             flat, lengths = encode_texts(part.column("text"))
-            ends = np.concatenate([[0], np.cumsum(lengths)]) * 4
-            ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(flat.astype("<u4"))])
+            ends = np.concatenate([[0], np.cumsum(lengths)]) * width
+            ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(flat.astype(kind))])
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids.cast(pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col(row_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         encode, "doc_id long, ids binary")
 
 
-def _as_counts(batches):
-    total = np.zeros(1, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            n = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-            if len(n) > len(total):
-                total = np.pad(total, (0, len(n) - len(total)))
-            total[:len(n)] += n
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "uses"])
+def ranked(tokens: DataFrame, kind: str) -> DataFrame:
+    """(id, rank) for every id in use, the most frequent first; at most one row per vocabulary entry."""
 
+    def count(batches):
+        total = np.zeros(1, np.int64)
+        for batch in batches:
+            n = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(total))
+            n[:len(total)] += total
+            total = n
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "uses"])
 
-def ranked(tokens: DataFrame) -> DataFrame:
-    """(id, rank) for every id in use, the most frequent first; at most one row per vocabulary entry."""
-    uses = tokens.select("ids").mapInArrow(_as_counts, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
+    uses = tokens.select("ids").mapInArrow(count, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
     return uses.select("id", (F.row_number().over(Window.orderBy(F.desc("uses"), "id")) - 1).alias("rank"))
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
+def write_token_files(tokens: DataFrame, path: str, kind: str = "<u4") -> None:
     """Write (doc_id, ids) to ``path`` in ascending ``doc_id`` order, missing ids first.
 
+    ``ids`` holds the ids as numbers of the numpy type ``kind``.
+
     Rows are dealt out by ranges of ``doc_id`` and written shard by shard, so
     the order holds over the whole table. The two folders made are ``ranks``
     and ``blocks``.
     """
     spark = tokens.sparkSession
-    ranked(tokens).coalesce(1).write.parquet(f"{path}/ranks")
+    width = int(kind[-1])
+    ranked(tokens, kind).coalesce(1).write.parquet(f"{path}/ranks")
     # One row per vocabulary entry: bounded by the tokenizer, not by the corpus.
     rows = spark.read.parquet(f"{path}/ranks").collect()
     table = np.zeros(max((r.id for r in rows), default=0) + 1, np.uint32)
@@ -97,21 +100,21 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         shard, block, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def made():
-            flat = np.frombuffer(b"".join(ids for _, ids in held), "<u4")
+            flat = np.frombuffer(b"".join(ids for _, ids in held), kind)
             control, data = pack(table[flat])
             known = np.array([-1 if d is None else d for d, _ in held], "<i8")
             return pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int32()), pa.array([block], pa.int32())] + [pa.array([x], pa.binary()) for x in (
-                    known.tobytes(), np.array([len(ids) // 4 for _, ids in held], "<u4").tobytes(), control, data)],
+                    known.tobytes(), np.array([len(ids) // width for _, ids in held], "<u4").tobytes(), control, data)],
                 ["shard", "block", "doc_ids", "lengths", "control", "data"])
 
         for batch in batches:
             for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
-                if size + len(ids) // 4 > BLOCK_TOKENS and held:
+                if size + len(ids) // width > BLOCK_TOKENS and held:
                     yield made()
                     block, held, size = block + 1, [], 0
                 held.append((doc, ids))
-                size += len(ids) // 4
+                size += len(ids) // width
         if held:
             yield made()
 
@@ -120,7 +123,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, ids): every document's ids and how many the documents before it have."""
+    """(doc_id, start, ids): every document's ids, as little-endian unsigned 32-bit integers, and how many come before."""
     rows = spark.read.parquet(f"{path}/ranks").collect()
     ids = np.zeros(len(rows), "<u4")
     ids[[r.rank for r in rows]] = [r.id for r in rows]
@@ -160,6 +163,6 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     tokens = written(token_ids(documents(spark, data_dir), tokenizer, spaced=False), "token-ids")
     path = scratch_path(spark, "token-files")
-    write_token_files(tokens, path)
+    write_token_files(tokens, path, id_type(tokenizer))
     return read_token_files(spark, path).select(
         "doc_id", "start", F.expr("octet_length(ids) DIV 4").cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from soakwin.llm.common import worker_cache
 
 END_ID = 2
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_500_000
 
 # White space, a space, then white space or the end: here a tokenizer that puts
 # a space before its word looks past that space, so such texts aren't cut.
@@ -116,3 +116,10 @@ def encoder(path: str, spaced: bool) -> Encoder:
     if (path, spaced) not in cache:
         cache[path, spaced] = Encoder(path, spaced)
     return cache[path, spaced]
+
+
+def id_type(path: str) -> str:
+    """The numpy type that holds the ids of a tokenizer file: two bytes where they suffice."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else "<u4"
