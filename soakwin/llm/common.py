@@ -68,7 +68,7 @@ def worker_cache() -> dict:
     return sys.modules.setdefault("soakwin_worker_cache", types.ModuleType("soakwin_worker_cache")).__dict__
 
 
-def in_slices(batches: Iterator, column: str, max_bytes: int = 8 << 20) -> Iterator:
+def in_slices(batches: Iterator, column: str, max_bytes: int = 4 << 20) -> Iterator:
     """Cut Arrow batches so that one slice holds about ``max_bytes`` of text, one row at least."""
     import numpy as np
     import pyarrow.compute as pc
