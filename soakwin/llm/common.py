@@ -68,9 +68,10 @@ def worker_cache() -> dict:
     return sys.modules.setdefault("soakwin_worker_cache", types.ModuleType("soakwin_worker_cache")).__dict__
 
 
-def in_slices(batches: Iterator, column: str, max_bytes: int = 4 << 20) -> Iterator:
+def in_slices(batches: Iterator, column: str, max_bytes: int = 2 << 20) -> Iterator:
     """Cut Arrow batches so that one slice holds about ``max_bytes`` of text, one row at least."""
     import numpy as np
+    import pyarrow as pa
     import pyarrow.compute as pc
 
     for batch in batches:
@@ -81,3 +82,4 @@ def in_slices(batches: Iterator, column: str, max_bytes: int = 4 << 20) -> Itera
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for lo, hi in zip(edges, edges[1:]):
             yield batch.slice(lo, hi - lo)
+        pa.default_memory_pool().release_unused()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from soakwin.llm.common import worker_cache
 
 END_ID = 2
-CACHED_WORDS = 700_000
+CACHED_WORDS = 300_000
 
 # White space, a space, then white space or the end: here a tokenizer that puts
 # a space before its word looks past that space, so such texts aren't cut.
@@ -41,8 +42,10 @@ class Encoder:
         self.ids, self.used = np.empty(1 << 20, np.uint32), 0
         self.starts, self.lengths = np.empty(1 << 18, np.int64), np.empty(1 << 18, np.int64)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[array]:
+        """Ids of each text, some at a time: the library's own results are large."""
+        return [array("I", x.ids) for lo in range(0, len(texts), 4096)
+                for x in self.tokenizer.encode_batch_fast(texts[lo:lo + 4096], add_special_tokens=False)]
 
     def _indexed(self, words: pa.Array) -> np.ndarray:
         """Where each word stands in the tables, encoding those not met before."""
