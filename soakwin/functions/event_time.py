@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW_MS = 60_000
+MAX_TIMESTAMP_MS = (1 << 63) // 1000 - 1  # timestamps count microseconds in 64 bits
 
 
 def event_ts(time_ms: Column) -> Column:
-    """The instant ``time_ms`` milliseconds after the epoch, independent of the session zone."""
-    return F.timestamp_millis(time_ms)
+    """The instant ``time_ms`` milliseconds after the epoch; null if no timestamp can hold it."""
+    return F.when(time_ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(time_ms))
 
 
 def window_start(time_ms: Column, window_ms: int = WINDOW_MS) -> Column:

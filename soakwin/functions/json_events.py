@@ -11,6 +11,8 @@ and the variant's own type tells an integer literal (``BIGINT``) from a
 decimal (``DECIMAL``), an exponent form (``DOUBLE``) or a string. The text is
 parsed once, wrapped in brackets: the parser stops after the first value, so
 anything left after it makes the wrapped array invalid or longer than one.
+Only a text with a bracket of its own could close the array early; such a
+text must also parse as the member of an object.
 
 The work is split into successive projections. Catalyst keeps a parsed
 variant as its own column instead of inlining (and re-parsing) it in every
@@ -64,12 +66,13 @@ def _parse_stage(df: DataFrame, text: Column) -> DataFrame:
     spark.conf.set(key, "true")
     try:
         parsed = df.select("*", text.alias(f"{_TMP}text")).selectExpr(
-            "*", f"try_parse_json(concat('[', {_TMP}text, ']')) AS {_TMP}w")
+            "*", f"try_parse_json(concat('[', {_TMP}text, ']')) AS {_TMP}w",
+            f"(instr({_TMP}text, ']') = 0 OR try_parse_json(concat('{{\"v\":', {_TMP}text, '}}')) IS NOT NULL) AS {_TMP}single")
     finally:
         spark.conf.set(key, previous)
     return parsed.selectExpr(
         "*",
-        f"({_TMP}w IS NOT NULL AND try_variant_get({_TMP}w, '$[1]', 'variant') IS NULL"
+        f"({_TMP}w IS NOT NULL AND {_TMP}single AND try_variant_get({_TMP}w, '$[1]', 'variant') IS NULL"
         f" AND {_TMP}text RLIKE '[^ \\t\\r\\n]') AS {_TMP}json",
         f"try_variant_get({_TMP}w, '$[0].{TIME_FIELD}', 'variant') AS {_TMP}tv",
         f"try_variant_get({_TMP}w, '$[0].{USER_FIELD}', 'variant') AS {_TMP}uv",
@@ -94,7 +97,8 @@ def with_strict_decode(df: DataFrame, text: Column) -> DataFrame:
     not_utf8 are decided on the bytes by the caller; a null ``text`` gives a
     null reason here). A repeated ``time`` or ``userId`` member makes that
     member bad; other repeated members play no part. Top-level names are only
-    listed for payloads where one of the two names occurs twice in the text.
+    listed for payloads where one of the two names occurs twice in the text, or
+    where a backslash may hide one.
     """
     t = _TMP
     staged = _parse_stage(df, text).selectExpr(
@@ -102,7 +106,8 @@ def with_strict_decode(df: DataFrame, text: Column) -> DataFrame:
         f"schema_of_variant({t}tv) AS {t}tt",
         f"schema_of_variant({t}uv) AS {t}ut",
         f"({t}text RLIKE '^{_WS}*[{{]' AND {t}text RLIKE '[}}]{_WS}*$') AS {t}brace",
-        f"CASE WHEN {t}json AND ({_twice(t + 'text', TIME_FIELD)} OR {_twice(t + 'text', USER_FIELD)})"
+        f"CASE WHEN {t}json AND ({_twice(t + 'text', TIME_FIELD)} OR {_twice(t + 'text', USER_FIELD)}"
+        f" OR instr({t}text, char(92)) > 0)"
         f" THEN json_object_keys({t}text) END AS {t}keys",
     ).selectExpr(
         "*",
@@ -130,7 +135,7 @@ def _lenient_member_sql(member: str, kind: str) -> str:
     as_text = f"try_variant_get({member}, '$', 'string')"
     return (
         f"CASE WHEN {kind} = 'BIGINT' THEN variant_get({member}, '$', 'bigint') "
-        f"WHEN {kind} = 'STRING' AND {as_text} RLIKE '^[+-]?[0-9]+$' THEN try_cast({as_text} AS BIGINT) END"
+        f"WHEN {kind} = 'STRING' AND {as_text} RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast({as_text} AS BIGINT) END"
     )
 
 

@@ -10,11 +10,16 @@ before the shuffle.
 
 from __future__ import annotations
 
+import json
+import re
+import sys
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soakwin.functions.json_events import REJECT_REASONS, payload_text, with_lenient_decode, with_strict_decode
-from soakwin.session import spread
+from soakwin.session import ship_by_value
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -43,30 +48,25 @@ def topic_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def decoded_records(messages: DataFrame, keep_text: bool = False) -> DataFrame:
+def _judged(messages: DataFrame) -> DataFrame:
+    """Every landed row with its text, decoded fields and ``reason``, judged by the strict rule."""
+    text = payload_text(F.col("value"))
+    decoded = with_strict_decode(messages.select(*RECORD_KEY, "timestamp", "value", text.alias("value_text")), F.col("value_text"))
+    return decoded.withColumn("reason", F.when(F.col("value").isNull(), F.lit("null_value"))
+                              .when(F.col("value_text").isNull(), F.lit("not_utf8")).otherwise(F.col("reason")))
+
+
+def decoded_records(messages: DataFrame) -> DataFrame:
     """Each record once, judged by the strict rule.
 
     Columns: topic, partition, offset, timestamp, reason (null when valid),
-    user_id, time_ms, and value_text when ``keep_text``. Without the text,
-    the reason travels through the de-duplicating shuffle as a small integer
+    user_id and time_ms. The reason travels through the de-duplicating shuffle as a small integer
     code, so every carried column is fixed-width and Spark can use its
     hash-based aggregate.
     """
-    value = F.col("value")
-    text = payload_text(value)
-    base = spread(messages).select(*RECORD_KEY, "timestamp", "value", text.alias("value_text"))
-    decoded = with_strict_decode(base, F.col("value_text"))
-    reason = (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(F.col("value_text").isNull(), F.lit("not_utf8"))
-        .otherwise(F.col("reason"))
-    )
-    if keep_text:
-        cols = [*RECORD_KEY, "timestamp", reason.alias("reason"), "user_id", "time_ms", "value_text"]
-        return decoded.select(*cols).dropDuplicates(RECORD_KEY)
-    code = F.array_position(F.array(*[F.lit(r) for r in REJECT_REASONS]), reason).cast("tinyint")
+    code = F.array_position(F.array(*[F.lit(r) for r in REJECT_REASONS]), F.col("reason")).cast("tinyint")
     unique = (
-        decoded.select(*RECORD_KEY, "timestamp", code.alias("reason_code"), "user_id", "time_ms")
+        _judged(messages).select(*RECORD_KEY, "timestamp", code.alias("reason_code"), "user_id", "time_ms")
         .dropDuplicates(RECORD_KEY)
     )
     name = F.when(F.col("reason_code") > 0,
@@ -86,9 +86,8 @@ def strict_events(messages: DataFrame) -> DataFrame:
 def quarantined_records(messages: DataFrame) -> DataFrame:
     """Records strict decoding rejects: topic, partition, offset, value_text, reason."""
     return (
-        decoded_records(messages, keep_text=True)
-        .where(F.col("reason").isNotNull())
-        .select(*RECORD_KEY, "value_text", "reason")
+        _judged(messages).where(F.col("reason").isNotNull())
+        .select(*RECORD_KEY, "value_text", "reason").dropDuplicates(RECORD_KEY)
     )
 
 
@@ -99,7 +98,7 @@ def lenient_strict_diff(messages: DataFrame) -> DataFrame:
     partition, offset, and user_id and time_ms as the lenient rule reads them.
     """
     text = payload_text(F.col("value"))
-    base = spread(messages).select(*RECORD_KEY, text.alias("value_text")).where(F.col("value_text").isNotNull())
+    base = messages.select(*RECORD_KEY, text.alias("value_text")).where(F.col("value_text").isNotNull())
     strict = with_strict_decode(base, F.col("value_text")).select(*RECORD_KEY, "value_text", "reason")
     both = with_lenient_decode(strict, F.col("value_text"))
     return (
@@ -109,41 +108,59 @@ def lenient_strict_diff(messages: DataFrame) -> DataFrame:
     )
 
 
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
+def member_text(text: str, field: str) -> tuple[bool, str | None]:
+    """Whether ``text`` is one JSON object, and its top-level member ``field`` as written, the last one if repeated."""
+    decode = json.JSONDecoder(parse_constant=_no_constant).raw_decode
+    skip = lambda at: _SPACE.match(text, at).end()
+    found, at = None, skip(0)
+    try:
+        if text[at] != "{":
+            return False, None
+        at = skip(at + 1)
+        more = text[at] != "}"
+        while more:
+            name, at = decode(text, at)
+            at = skip(at)
+            if not isinstance(name, str) or text[at] != ":":
+                return False, None
+            start = skip(at + 1)
+            _, at = decode(text, start)
+            if name == field:
+                found = text[start:at]
+            at = skip(at)
+            more = text[at] == ","
+            if more:
+                at = skip(at + 1)
+        whole = text[at] == "}" and skip(at + 1) == len(text)
+        return whole, found if whole else None
+    except (ValueError, IndexError, RecursionError):
+        return False, None
+
+
 def key_by_json_field(messages: DataFrame, field: str = "userId") -> DataFrame:
     """Count records per topic and the raw JSON text of a top-level member.
 
     Only records whose payload is one JSON object take part. The key is the
-    member's text as written (so 3 and "3" differ); null when absent.
+    member's text as written (so 3 and "3" differ); null when absent. It is
+    taken from each payload before records are shuffled.
     """
-    text = payload_text(F.col("value"))
-    records = messages.select(*RECORD_KEY, text.alias("value_text")).dropDuplicates(RECORD_KEY)
-    v = F.try_parse_json("value_text")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("value_text"), F.lit("]")))
-    is_object = v.isNotNull() & wrapped.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<")
-    # The member as written: a string keeps its quotes; other values are the
-    # raw text found by get_json_object, which re-renders numbers faithfully
-    # only when they are integers, so take the literal from the text itself.
-    member = F.try_variant_get(v, f"$.{field}", "variant")
-    kind = F.schema_of_variant(member)
-    name = field.replace("\\", "\\\\").replace('"', '\\"')
-    pattern = (
-        '"' + _regex_escape(name) + '"[ \\t\\r\\n]*:[ \\t\\r\\n]*'
-        + '(-?[0-9][0-9.eE+-]*|true|false|null|"(?:[^"\\\\]|\\\\.)*")'
-    )
-    literal = F.regexp_extract("value_text", pattern, 1)
-    raw = F.when(member.isNull(), F.lit(None)).when(
-        kind.startswith("OBJECT<") | kind.startswith("ARRAY<"), F.to_json(member)
-    ).otherwise(literal)
-    return (
-        records.where(is_object)
-        .select("topic", raw.alias("key_json"))
-        .groupBy("topic", "key_json")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    ship_by_value(sys.modules[__name__])
 
+    def keys(batches):
+        for batch in batches:
+            found = [member_text(text, field) for text in batch.column("value_text").to_pylist()]
+            kept = batch.drop_columns("value_text").append_column("key_json", pa.array([raw for _, raw in found], pa.string()))
+            yield kept.filter(pa.array([whole for whole, _ in found], pa.bool_()))
 
-def _regex_escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in ".^$*+?()[]{}|\\" else ch)
-    return "".join(out)
+    texts = messages.select(*RECORD_KEY, payload_text(F.col("value")).alias("value_text")).where("value_text IS NOT NULL")
+    return (
+        texts.mapInArrow(keys, texts.drop("value_text").withColumn("key_json", F.lit("").cast("string")).schema)
+        .dropDuplicates(RECORD_KEY).groupBy("topic", "key_json").agg(F.count(F.lit(1)).alias("cnt"))
+    )

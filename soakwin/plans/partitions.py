@@ -10,7 +10,7 @@ from soakwin.functions.properties import parse_settings, settings_by_topic
 from soakwin.operators import approx, ordered
 from soakwin.operators.records import RECORD_KEY, strict_events, unique_records
 from soakwin.operators.settings import require_valid, validate_settings
-from soakwin.session import materialize, maybe_broadcast
+from soakwin.session import materialize
 from soakwin.sources import tables
 
 
@@ -44,7 +44,8 @@ def producer_gaps(spark: SparkSession, data_dir: str, min_gap_ms: int = 60_000)
 
 def ingest_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and bytes landed per topic partition and minute."""
-    return ordered.ingest_rate_per_minute(unique_records(_messages(spark, data_dir), "timestamp", "value"))
+    sized = _messages(spark, data_dir).withColumn("bytes", F.coalesce(F.octet_length("value"), F.lit(0)))
+    return ordered.ingest_rate_per_minute(unique_records(sized, "timestamp", "bytes"))
 
 
 def event_disorder_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def event_disorder_per_partition(spark: SparkSession, data_dir: str) -> DataFram
 
 def clock_fault_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative times and jumps far ahead of a partition's earlier events."""
-    delays = maybe_broadcast(settings_by_topic(tables.soak_runs(spark, data_dir)))
+    delays = settings_by_topic(tables.soak_runs(spark, data_dir))
     return ordered.clock_fault_events(_ordered_events(spark, data_dir), delays)
 
 

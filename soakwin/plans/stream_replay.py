@@ -18,7 +18,7 @@ from soakwin.functions.properties import DEFAULT_WINDOW_MS, parse_settings, sett
 from soakwin.operators import replay
 from soakwin.operators.records import RECORD_KEY, decoded_records
 from soakwin.operators.settings import validate_settings
-from soakwin.session import materialize, maybe_broadcast
+from soakwin.session import materialize
 from soakwin.sources import sinks, tables
 
 STREAM = ["topic"]
@@ -39,7 +39,7 @@ class Replay:
 
 def build_replay(spark: SparkSession, data_dir: str, delay_ms: int | None = None) -> Replay:
     """Decode, batch and judge the landed log; ``delay_ms`` overrides the runs' delay."""
-    settings = maybe_broadcast(settings_by_topic(tables.soak_runs(spark, data_dir)))
+    settings = settings_by_topic(tables.soak_runs(spark, data_dir))
     # Decoded once and written to the checkpoint folder: every report below
     # reads these narrow rows several times (batch maxima, judged events,
     # final watermarks), and re-reading them is far cheaper than re-parsing

@@ -14,7 +14,6 @@ from soakwin.functions.event_time import minute_bucket
 from soakwin.functions.properties import parse_settings, settings_by_topic
 from soakwin.operators import records, windows
 from soakwin.operators.checks import enforce
-from soakwin.session import maybe_broadcast
 from soakwin.sources import sinks, tables
 
 
@@ -23,7 +22,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maybe_broadcast(settings_by_topic(tables.soak_runs(spark, data_dir)))
+    return settings_by_topic(tables.soak_runs(spark, data_dir))
 
 
 def parse_run_properties(spark: SparkSession, data_dir: str) -> DataFrame:

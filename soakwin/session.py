@@ -1,11 +1,10 @@
-"""Session helpers: settings the jobs rely on, scratch space, and size-checked broadcasts."""
+"""Session helpers: settings the jobs rely on and shared space for intermediate tables."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job in this library expects. Event times are epoch
 # milliseconds, so the session must be pinned to UTC for minute truncation
@@ -23,10 +22,6 @@ RECOMMENDED_CONF = {
 # Paths of the intermediate tables written by this process.
 _scratch: list[str] = []
 
-# Row bound under which a side table (settings per run, maxima per
-# micro-batch) is shipped to every task instead of being shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings the jobs assume; runtime-settable ones only."""
@@ -61,34 +56,6 @@ def release_scratch(spark: SparkSession) -> None:
         path.getFileSystem(hadoop).delete(path, True)
 
 
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be under ``limit``.
-
-    Meant for side tables that are cheap to count, such as the run settings
-    parsed from ``soak_runs``. Above the bound the frame is returned as is and
-    the join shuffles both sides. Side tables derived from the large topic log
-    are not counted up front (that would scan the log twice); their joins are
-    left to adaptive execution, which switches to a broadcast only after it has
-    measured the materialized side.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than task slots over all slots.
-
-    Payload decoding is CPU-bound. A large log arrives in many splits and is
-    returned untouched; only an input with fewer splits than the cluster's
-    default parallelism (a few small files) is redistributed round-robin.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def ship_by_value(module) -> None:
     """Pickle ``module``'s functions by value, so Python workers need not import this package."""
     from pyspark import cloudpickle
