@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from soakwin.llm.common import worker_cache
 
 END_ID = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 # White space, a space, then white space or the end: here a tokenizer that puts
 # a space before its word looks past that space, so such texts aren't cut.
