@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soakwin.llm.common import documents, in_slices, written
-from soakwin.llm.tokenizing import encoder
+from soakwin.llm.tokenizing import SLICE_BYTES, encoder
 
 TOKENIZER = "byte_bpe_50k.json"
 CAPACITY = 1024
@@ -124,7 +124,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, row_
 
     def cut(batches):
         encode_texts = encoder(tokenizer, spaced=True).encode
-        for part in in_slices(batches, "text"):
+        for part in in_slices(batches, "text", SLICE_BYTES):
             flat, lengths = encode_texts(part.column("text"))
             pieces = -(-lengths // capacity)
             doc = np.repeat(np.arange(len(lengths)), pieces)

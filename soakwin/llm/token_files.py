@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soakwin.llm.common import documents, in_slices, written
-from soakwin.llm.tokenizing import encoder, id_type
+from soakwin.llm.tokenizing import SLICE_BYTES, encoder, id_type
 from soakwin.session import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -53,7 +53,7 @@ def token_ids(docs: DataFrame, tokenizer: str, spaced: bool, row_id: str = "doc_
 
     def encode(batches):
         encode_texts = encoder(tokenizer, spaced).encode
-        for part in in_slices(batches, "text"):
+        for part in in_slices(batches, "text", SLICE_BYTES):
             flat, lengths = encode_texts(part.column("text"))
             ends = np.concatenate([[0], np.cumsum(lengths)]) * width
             ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(flat.astype(kind))])

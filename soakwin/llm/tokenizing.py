@@ -14,6 +14,7 @@ from soakwin.llm.common import worker_cache
 
 END_ID = 2
 CACHED_WORDS = 600_000
+SLICE_BYTES = 6 << 20  # of text encoded at once; a distinct word is looked up once in each slice
 
 # White space, a space, then white space or the end: here a tokenizer that puts
 # a space before its word looks past that space, so such texts aren't cut.
@@ -44,8 +45,8 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> list[array]:
         """Ids of each text, some at a time: the library's own results are large."""
-        return [array("I", x.ids) for lo in range(0, len(texts), 4096)
-                for x in self.tokenizer.encode_batch_fast(texts[lo:lo + 4096], add_special_tokens=False)]
+        return [array("I", x.ids) for lo in range(0, len(texts), 16384)
+                for x in self.tokenizer.encode_batch_fast(texts[lo:lo + 16384], add_special_tokens=False)]
 
     def _indexed(self, words: pa.Array) -> np.ndarray:
         """Where each word stands in the tables, encoding those not met before."""
