@@ -156,11 +156,12 @@ def key_by_json_field(messages: DataFrame, field: str = "userId") -> DataFrame:
     def keys(batches):
         for batch in batches:
             found = [member_text(text, field) for text in batch.column("value_text").to_pylist()]
-            kept = batch.drop_columns("value_text").append_column("key_json", pa.array([raw for _, raw in found], pa.string()))
+            kept = pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in RECORD_KEY), pa.array([raw for _, raw in found], pa.string())], [*RECORD_KEY, "key_json"])
             yield kept.filter(pa.array([whole for whole, _ in found], pa.bool_()))
 
     texts = messages.select(*RECORD_KEY, payload_text(F.col("value")).alias("value_text")).where("value_text IS NOT NULL")
     return (
-        texts.mapInArrow(keys, texts.drop("value_text").withColumn("key_json", F.lit("").cast("string")).schema)
+        texts.mapInArrow(keys, "topic string, partition int, offset long, key_json string")
         .dropDuplicates(RECORD_KEY).groupBy("topic", "key_json").agg(F.count(F.lit(1)).alias("cnt"))
     )
