@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["topic_messages", "soak_runs", "dump_lines"]
+TABLES = ["topic_messages", "soak_runs", "dump_lines", "documents"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
