@@ -39,9 +39,10 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.index: dict[str, int] = {}
+        # Arrow keeps a million words in a tenth of the memory that Python strings in a dictionary take.
+        self.known = pa.array([], pa.string())
         self.ids, self.used = np.empty(1 << 20, np.uint32), 0
-        self.starts, self.lengths = np.empty(1 << 18, np.int64), np.empty(1 << 18, np.int64)
+        self.starts, self.lengths = np.empty(1 << 18, np.int32), np.empty(1 << 18, np.int32)
 
     def _encode(self, texts: list[str]) -> list[array]:
         """Ids of each text, some at a time: the library's own results are large."""
@@ -51,12 +52,13 @@ class Encoder:
     def _indexed(self, words: pa.Array) -> np.ndarray:
         """Where each word stands in the tables, encoding those not met before."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.index]
-        if new:
-            found = self._encode(new)
-            lengths = np.fromiter(map(len, found), np.int64, len(new))
-            at, n = len(self.index), int(lengths.sum())
+        places = pc.fill_null(pc.index_in(coded.dictionary, value_set=self.known), -1).to_numpy().copy()
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            new = coded.dictionary.take(pa.array(missing))
+            found = self._encode(new.to_pylist())
+            lengths = np.fromiter(map(len, found), np.int32, len(new))
+            at, n = len(self.known), int(lengths.sum())
             while self.used + n > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
             while at + len(new) > len(self.starts):
@@ -65,8 +67,8 @@ class Encoder:
             self.starts[at:at + len(new)] = self.used + np.cumsum(lengths) - lengths
             self.lengths[at:at + len(new)] = lengths
             self.used += n
-            self.index.update(zip(new, range(at, at + len(new))))
-        places = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))
+            self.known = pa.concat_arrays([self.known, new])
+            places[missing] = np.arange(at, at + len(new))
         return places[coded.indices.to_numpy(zero_copy_only=False)]
 
     def _stems_and_tails(self, words: pa.Array) -> np.ndarray:
@@ -77,11 +79,11 @@ class Encoder:
         tails = np.full(len(words), "", object)
         some = np.flatnonzero(cut)
         tails[some] = [w[-n:] for w, n in zip(words.take(pa.array(some)).to_pylist(), cut[some].tolist())]
-        return np.stack([self._indexed(stems), self._indexed(pa.array(tails, pa.string()))], axis=1)
+        return self._indexed(pa.concat_arrays([stems, pa.array(tails, pa.string())])).reshape(2, -1).T
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each closed by the end id, and how many each text has."""
-        if len(self.index) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS:
             self.forget()
         texts = pc.fill_null(texts, "")
         if self.spaced:
@@ -102,10 +104,12 @@ class Encoder:
         coded = words.dictionary_encode()
         at = self._stems_and_tails(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)].ravel()
         lengths, starts = self.lengths[at], self.starts[at]
-        ends = np.cumsum(lengths)
-        flat = self.ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        ends = np.cumsum(lengths, dtype=np.int32)
+        source = np.repeat(starts - ends + lengths, lengths)
+        source += np.arange(len(source), dtype=np.int32)
+        flat = self.ids[source]
         # Ids before each text's end: the end ids go there.
-        closed = np.concatenate([[0], ends])[2 * np.cumsum(per_text)]
+        closed = np.concatenate([np.zeros(1, np.int32), ends])[2 * np.cumsum(per_text)].astype(np.int64)
         if len(whole):
             parts = np.split(flat, closed[:-1])
             for i, ids in zip(whole, self._encode([texts[int(i)].as_py() for i in whole])):
