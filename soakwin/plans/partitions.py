@@ -29,7 +29,7 @@ def _ordered_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records repeating the previous offset's payload: producer retries."""
-    return ordered.producer_retry_duplicates(unique_records(_messages(spark, data_dir), "value"))
+    return ordered.producer_retry_duplicates(_messages(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
