@@ -15,8 +15,11 @@ def event_ts(time_ms: Column) -> Column:
 
 
 def window_start(time_ms: Column, window_ms: int = WINDOW_MS) -> Column:
-    """Start of the tumbling window holding ``time_ms``: rounded down, so -1 falls in [-w, 0)."""
-    return time_ms - F.pmod(time_ms, F.lit(window_ms).cast("bigint"))
+    """Start of the tumbling window holding ``time_ms``: rounded down, so -1 falls in [-w, 0).
+
+    The very first window begins at the smallest 64-bit time.
+    """
+    return F.coalesce(F.try_subtract(time_ms, F.pmod(time_ms, F.lit(window_ms).cast("bigint"))), F.lit(-(1 << 63)))
 
 
 def truncated_div(value: Column, divisor: int) -> Column:

@@ -61,7 +61,7 @@ def judge_events(events: DataFrame, watermarks: DataFrame, stream: list[str], ba
     return (
         events.join(wm, stream + [batch])
         .withColumn("window_start_ms", start)
-        .withColumn("late", F.col("window_start_ms") + window_ms <= F.col("watermark_ms"))
+        .withColumn("late", F.col("window_start_ms") <= F.col("watermark_ms") - window_ms)
     )
 
 
@@ -76,7 +76,7 @@ def closed_key_windows(judged: DataFrame, finals: DataFrame, stream: list[str],
     )
     return (
         stats.join(finals, stream)
-        .where(F.col("window_start_ms") + window_ms <= F.col("final_wm"))
+        .where(F.col("window_start_ms") <= F.col("final_wm") - window_ms)
         .drop("final_wm")
     )
 

@@ -34,34 +34,38 @@ class Replay:
     watermarks: DataFrame   # per topic and batch: batch_index, wm_before, wm_after
     finals: DataFrame       # per topic: final_wm
     judged: DataFrame       # events with window_start_ms, watermark_ms and late
-    settings: DataFrame     # run settings per topic
+    settings: DataFrame | None = None  # run settings per topic
 
 
 def build_replay(spark: SparkSession, data_dir: str, delay_ms: int | None = None) -> Replay:
     """Decode, batch and judge the landed log; ``delay_ms`` overrides the runs' delay."""
     settings = settings_by_topic(tables.soak_runs(spark, data_dir))
+    r = replay_log(tables.topic_messages(spark, data_dir), delay_ms, settings.select("topic", "delay_ms"))
+    r.settings = settings
+    return r
+
+
+def replay_log(messages: DataFrame, delay_ms: int | None, delays: DataFrame | None = None) -> Replay:
+    """Decode, batch and judge ``messages`` under ``delay_ms``, or else each topic's own delay from ``delays``."""
     # Decoded once and written to the checkpoint folder: every report below
     # reads these narrow rows several times (batch maxima, judged events,
     # final watermarks), and re-reading them is far cheaper than re-parsing
     # every payload. The write also cuts the lineage back to the raw log.
     decoded = (
-        decoded_records(tables.topic_messages(spark, data_dir))
+        decoded_records(messages)
         .withColumn("batch", batch_minute(F.col("timestamp")))
     )
     decoded = materialize(decoded)
-    delays = settings.select("topic", "delay_ms")
+    batches = decoded.groupBy("topic", "batch").agg(F.max("time_ms").alias("batch_max"))
+    if delay_ms is None:
+        batches = batches.join(delays, "topic", "left")
     delay = F.lit(delay_ms) if delay_ms is not None else F.coalesce("delay_ms", F.lit(DEFAULT_WINDOW_MS))
-    batches = (
-        decoded.groupBy("topic", "batch")
-        .agg(F.max("time_ms").alias("batch_max"))
-        .join(delays, "topic", "left")
-        .withColumn("delay_ms", delay.cast("bigint"))
-    )
+    batches = batches.withColumn("delay_ms", delay.cast("bigint"))
     watermarks = replay.batch_watermarks(batches, STREAM)
     finals = replay.final_watermarks(watermarks, STREAM)
     events = decoded.where(F.col("reason").isNull()).select(*RECORD_KEY, "timestamp", "batch", "user_id", "time_ms")
     judged = replay.judge_events(events, watermarks, STREAM)
-    return Replay(decoded, events, watermarks, finals, judged, settings)
+    return Replay(decoded, events, watermarks, finals, judged)
 
 
 def _closed(r: Replay) -> DataFrame:
@@ -127,16 +131,16 @@ def late_event_rate_by_delay(spark: SparkSession, data_dir: str,
     """Events each topic would drop as late under each candidate watermark delay.
 
     An event is late under delay d when ``max(0, M) - window_end >= d``, with
-    M the largest time of earlier batches. That slack is computed once per
-    event, and one aggregate counts it against every delay.
+    M the largest time of earlier batches. One aggregate judges every event
+    against every delay.
     """
     delays = delays_ms or LATE_DELAYS_MS
     r = build_replay(spark, data_dir, delay_ms=0)
-    # With delay 0, watermark_ms is max(0, M), so the slack is watermark_ms - window_end.
-    slack = F.col("watermark_ms") - (F.col("window_start_ms") + WINDOW_MS)
-    counted = r.judged.select("topic", slack.alias("slack")).groupBy("topic").agg(
+    # With delay 0, watermark_ms is max(0, M).
+    start, top = F.col("window_start_ms"), F.col("watermark_ms")
+    counted = r.judged.groupBy("topic").agg(
         F.count(F.lit(1)).alias("events"),
-        *[F.count(F.when(F.col("slack") >= d, 1)).alias(f"late_{i}") for i, d in enumerate(delays)],
+        *[F.count(F.when(start <= top - (WINDOW_MS + d), 1)).alias(f"late_{i}") for i, d in enumerate(delays)],
     )
     stacked = F.explode(F.array(*[
         F.struct(F.lit(d).cast("bigint").alias("delay_ms"), F.col(f"late_{i}").alias("late_events"))
@@ -161,10 +165,10 @@ def state_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         r.judged.where(~F.col("late"))
         .groupBy("topic", "user_id", "window_start_ms")
         .agg(F.min("batch_index").alias("opened"))
-        .withColumn("window_end", F.col("window_start_ms") + WINDOW_MS)
     )
-    closes = replay.first_reaching(kw, r.watermarks, STREAM, "window_end", "wm_after", "closed")
-    kw = kw.join(closes, ["topic", "window_end"], "left")
+    closing = r.watermarks.withColumn("last_closed", F.col("wm_after") - WINDOW_MS)
+    closes = replay.first_reaching(kw, closing, STREAM, "window_start_ms", "last_closed", "closed")
+    kw = kw.join(closes, ["topic", "window_start_ms"], "left")
     deltas = (
         kw.select("topic", F.col("opened").alias("batch_index"), F.lit(1).alias("d"))
         .unionByName(kw.where(F.col("closed").isNotNull())
@@ -226,7 +230,7 @@ def batch_stream_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = (
         r.judged.groupBy("topic", "user_id", "window_start_ms").agg(F.count(F.lit(1)).alias("batch_cnt"))
         .join(r.finals, STREAM)
-        .where(F.col("window_start_ms") + WINDOW_MS <= F.col("final_wm"))
+        .where(F.col("window_start_ms") <= F.col("final_wm") - WINDOW_MS)
         .drop("final_wm")
     )
     return (

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 SOAK_RUNS = "soak_runs"
 TOPIC_MESSAGES = "topic_messages"
 DUMP_LINES = "dump_lines"
+LIVE_SUBMISSIONS = "live_submissions"
+LIVE_MESSAGES = "live_messages"
 
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
@@ -33,6 +35,17 @@ def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_MESSAGES).select(*TOPIC_COLUMNS)
 
 
+def live_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per submission of a long-running event source."""
+    return read_table(spark, data_dir, LIVE_SUBMISSIONS).select(
+        "submission_id", "topic", "submitted_at", "source_version", "properties")
+
+
+def live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed log of the long-running topics, in the Kafka source's record layout."""
+    return read_table(spark, data_dir, LIVE_MESSAGES).select(*TOPIC_COLUMNS)
+
+
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON-lines dump files, one row per line."""
     return read_table(spark, data_dir, DUMP_LINES).select("file_path", "line_no", "line", "file_mtime")

@@ -5,19 +5,12 @@ zero) and their counts. With ``w`` the soak watermark, a bucket is emitted
 and evicted once ``bucket < trunc(w / 60,000)``. Nothing is dropped: a late
 event re-creates its bucket, which is emitted with the events that arrived
 since. Keys that receive no more events are closed by an event-time timeout
-set just before their oldest bucket's closing watermark.
+set just before their oldest bucket closes.
 
 Spark hands the function the watermark of the batches before the current
 one. The function therefore first emits buckets closed by that watermark,
 then adds the new events and emits again; every bucket is emitted with the
 same events as in the job's rule, one micro-batch later.
-
-Nothing may be dropped as late, yet event-time timeouts need a watermark, and
-Spark drops input rows behind it. So Spark's watermark is made to follow the
-largest event time itself: event time is shifted forward by a long horizon
-and the watermark delay is that same horizon, so Spark's watermark is
-``max(0, max_time)`` and only rows a horizon older than that would be
-dropped. The counter applies the run's own delay in its closing rule.
 """
 
 from __future__ import annotations
@@ -32,21 +25,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from soakwin.functions.event_time import WINDOW_MS, minute_bucket
 from soakwin.session import ship_by_value
+from soakwin.streaming import event_clock
+from soakwin.streaming.event_clock import closed_at, counted, tick_closing
 
 OUTPUT_SCHEMA = "user_id BIGINT, bucket BIGINT, cnt BIGINT"
-# Shift of event time, and watermark delay, handed to Spark: about 127 years,
-# which keeps shifted times inside the range pandas timestamps can hold.
-HORIZON_MS = 4 * 10**12
 STATE_SCHEMA = "buckets ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 
 
-def _trunc_div(value: int, divisor: int) -> int:
-    q = abs(value) // divisor
-    return q if value >= 0 else -q
-
-
 def bucket_counter(delay_ms: int, bucket_ms: int = WINDOW_MS):
     """The per-key state function for ``applyInPandasWithState``."""
+    first = -(delay_ms // bucket_ms)  # trunc(w / bucket_ms) before any event
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user_id = int(key[0])
@@ -54,13 +42,11 @@ def bucket_counter(delay_ms: int, bucket_ms: int = WINDOW_MS):
         if state.exists:
             buckets, counts = state.get
             held = {int(b): int(c) for b, c in zip(buckets, counts)}
-        top = state.getCurrentWatermarkMs()  # max(0, largest event time of earlier batches)
-        bound = _trunc_div(max(top, 0) - delay_ms, bucket_ms) if top >= 0 else None
+        now = state.getCurrentWatermarkMs()
+        bound = first + closed_at(now)
         out_b, out_c = [], []
 
         def emit() -> None:
-            if bound is None:
-                return
             for b in sorted(k for k in held if k < bound):
                 out_b.append(b)
                 out_c.append(held.pop(b))
@@ -68,18 +54,13 @@ def bucket_counter(delay_ms: int, bucket_ms: int = WINDOW_MS):
         if not state.hasTimedOut:
             emit()
             for pdf in batches:
-                for b, c in pdf.groupby("bucket").size().items():
+                for b, c in pdf.groupby("bucket")["n"].sum().items():
                     held[int(b)] = held.get(int(b), 0) + int(c)
         emit()
         if held:
             state.update((sorted(held), [held[b] for b in sorted(held)]))
-            # The oldest bucket k closes at the smallest w with
-            # trunc(w / size) > k: (k + 1) * size, or k * size + 1 when
-            # k + 1 <= 0 (truncation toward zero). The timeout fires once the
-            # watermark passes the set value, so set it one millisecond earlier.
-            k = min(held)
-            close_w = (k + 1) * bucket_ms if k + 1 > 0 else k * bucket_ms + 1
-            state.setTimeoutTimestamp(max(close_w - 1 + delay_ms, top, 0))
+            # A timeout fires once the watermark passes it: one tick before the oldest bucket closes.
+            state.setTimeoutTimestamp(max(tick_closing(min(held) + 1 - first) - 1, now))
         else:
             state.remove()
         if out_b:
@@ -90,11 +71,12 @@ def bucket_counter(delay_ms: int, bucket_ms: int = WINDOW_MS):
 
 def bucket_counter_stream(events: DataFrame, delay_ms: int, bucket_ms: int = WINDOW_MS) -> DataFrame:
     """Emissions (user_id, bucket, cnt) of the per-key bucket counter over a streaming frame."""
+    ship_by_value(event_clock)
     ship_by_value(sys.modules[__name__])
-    shifted = events.withColumn("_event_ts", F.timestamp_millis(F.col("time_ms") + F.lit(HORIZON_MS)))
-    watermarked = shifted.withWatermark("_event_ts", f"{HORIZON_MS} milliseconds")
-    keyed = watermarked.select("user_id", minute_bucket(F.col("time_ms"), bucket_ms).alias("bucket"), "_event_ts")
-    return keyed.groupBy("user_id").applyInPandasWithState(
+    closed = minute_bucket(F.greatest("time_ms", F.lit(0)) - delay_ms, bucket_ms) + delay_ms // bucket_ms
+    buckets = events.select("user_id", minute_bucket(F.col("time_ms"), bucket_ms).alias("bucket"),
+                            event_clock.clock(closed).alias("tick"))
+    return counted(buckets, "user_id", "bucket").groupBy("user_id").applyInPandasWithState(
         bucket_counter(delay_ms, bucket_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout,
     )

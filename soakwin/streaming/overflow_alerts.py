@@ -5,10 +5,6 @@ window has alerted. An event is kept when its window ends after the batch's
 watermark (``max(0, largest earlier event time) - delay``); the first batch
 after which the count exceeds ``max_count`` emits one alert with that count.
 An event-time timeout drops the state once the window has closed.
-
-As in ``custom_window``, Spark's watermark is made to follow the largest
-event time itself, so Spark drops no row; the window-level lateness rule is
-applied here.
 """
 
 from __future__ import annotations
@@ -21,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from soakwin.functions.event_time import WINDOW_MS, window_start
+from soakwin.functions.event_time import WINDOW_MS, batch_minute, truncated_div, window_start
 from soakwin.session import ship_by_value
-from soakwin.streaming.custom_window import HORIZON_MS
+from soakwin.streaming import event_clock
+from soakwin.streaming.event_clock import closed_at, counted, tick_closing
 
 OUTPUT_SCHEMA = "user_id BIGINT, window_start_ms BIGINT, alert_minute_ms BIGINT, cnt_at_alert BIGINT"
 STATE_SCHEMA = "cnt BIGINT, alerted BOOLEAN"
@@ -31,30 +28,30 @@ STATE_SCHEMA = "cnt BIGINT, alerted BOOLEAN"
 
 def alert_once(delay_ms: int, max_count: int, window_ms: int = WINDOW_MS):
     """The per-key-window state function for ``applyInPandasWithState``."""
+    first = -delay_ms // window_ms  # the window that holds the watermark before any event
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user_id, start = int(key[0]), int(key[1])
-        end = start + window_ms
         if state.hasTimedOut:
             state.remove()
             return
-        w = max(state.getCurrentWatermarkMs(), 0) - delay_ms
+        now = state.getCurrentWatermarkMs()
+        window = start // window_ms
+        is_open = window >= first + closed_at(now)
         cnt, alerted = (int(state.get[0]), bool(state.get[1])) if state.exists else (0, False)
         minute = None
         for pdf in batches:
-            if end > w:
-                cnt += len(pdf)
-            minute = int(pdf["batch_ms"].max()) if minute is None else max(minute, int(pdf["batch_ms"].max()))
-        out = None
-        if not alerted and cnt > max_count:
-            alerted = True
-            out = pd.DataFrame({"user_id": [user_id], "window_start_ms": [start],
+            if is_open:
+                cnt += int(pdf["n"].sum())
+            latest = int(pdf["batch_ms"].max())
+            minute = latest if minute is None else max(minute, latest)
+        alert = not alerted and cnt > max_count
+        state.update((cnt, alerted or alert))
+        # A timeout fires once the watermark passes it: one tick before the window closes.
+        state.setTimeoutTimestamp(max(tick_closing(max(window + 1 - first, 1)) - 1, now))
+        if alert:
+            yield pd.DataFrame({"user_id": [user_id], "window_start_ms": [start],
                                 "alert_minute_ms": [minute], "cnt_at_alert": [cnt]})
-        state.update((cnt, alerted))
-        # Closed once w >= end; the timeout fires when the watermark passes the value.
-        state.setTimeoutTimestamp(max(end + delay_ms - 1, state.getCurrentWatermarkMs(), 0))
-        if out is not None:
-            yield out
 
     return run
 
@@ -62,12 +59,14 @@ def alert_once(delay_ms: int, max_count: int, window_ms: int = WINDOW_MS):
 def overflow_alert_stream(records: DataFrame, delay_ms: int, max_count: int = 4,
                           window_ms: int = WINDOW_MS) -> DataFrame:
     """Alerts from a streaming frame of events with ``time_ms``, ``user_id`` and record ``timestamp``."""
+    ship_by_value(event_clock)
     ship_by_value(sys.modules[__name__])
-    shifted = records.withColumn("_event_ts", F.timestamp_millis(F.col("time_ms") + F.lit(HORIZON_MS)))
-    keyed = shifted.withWatermark("_event_ts", f"{HORIZON_MS} milliseconds").select(
+    watermark = F.greatest("time_ms", F.lit(0)) - delay_ms
+    closed = truncated_div(window_start(watermark, window_ms), window_ms) - (-delay_ms // window_ms)
+    windows = records.select(
         "user_id", window_start(F.col("time_ms"), window_ms).alias("window_start_ms"),
-        F.unix_millis(F.date_trunc("minute", "timestamp")).alias("batch_ms"), "_event_ts")
-    return keyed.groupBy("user_id", "window_start_ms").applyInPandasWithState(
+        F.unix_millis(batch_minute(F.col("timestamp"))).alias("batch_ms"), event_clock.clock(closed).alias("tick"))
+    return counted(windows, "user_id", "window_start_ms", "batch_ms").groupBy("user_id", "window_start_ms").applyInPandasWithState(
         alert_once(delay_ms, max_count, window_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout,
     )

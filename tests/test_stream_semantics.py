@@ -26,16 +26,26 @@ ARRIVALS = [
 ]
 
 
-def _write_tables(spark, folder: str) -> None:
+# Made-up broken clocks: epoch microseconds and nanoseconds, and the ends of the 64-bit range.
+BROKEN_CLOCKS = [
+    (0, 1, 10_000), (0, 1, -(2**63)), (0, 2, -(2**63) + 70_000),
+    (1, 1, 1_767_225_600_000_000), (1, 2, 20_000),
+    (2, 1, 30_000), (2, 2, 1_767_225_600_000_000_000),
+    (3, 1, 2**63 - 1), (3, 1, 1_767_225_600_000_001),
+    (4, 2, 40_000), (4, 2, 2**63 - 1),
+]
+
+
+def _write_tables(spark, folder: str, arrivals=ARRIVALS) -> None:
     base = datetime.datetime(2026, 1, 1, 0, 0, 0)
     rows = []
-    for offset, (minute, user, t) in enumerate(ARRIVALS):
+    for offset, (minute, user, t) in enumerate(arrivals):
         ts = base + datetime.timedelta(minutes=minute, seconds=1)
         value = json.dumps({"time": t, "userId": user}).encode()
         rows.append((None, value, TOPIC, 0, offset, ts, 0))
     # A replayed copy of one record and an undecodable record, both made up for the test.
     rows.append(rows[0])
-    rows.append((None, b"{bad", TOPIC, 0, len(ARRIVALS), base + datetime.timedelta(minutes=4), 0))
+    rows.append((None, b"{bad", TOPIC, 0, len(arrivals), base + datetime.timedelta(minutes=4), 0))
     schema = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
               "timestampType INT")
     spark.createDataFrame(rows, schema).write.parquet(f"{folder}/topic_messages.parquet")
@@ -115,6 +125,32 @@ def test_bucket_counter_stream_matches_replay(spark, late_tables):
     assert (TOPIC, 1, 0, 1, False) in streamed
 
 
+@pytest.fixture(scope="module")
+def broken_clock_tables(spark):
+    folder = tempfile.mkdtemp(prefix="soakwin-clocks-")
+    _write_tables(spark, folder, BROKEN_CLOCKS)
+    return folder
+
+
+def test_broken_clocks_do_not_stop_the_stateful_streams(spark, broken_clock_tables):
+    """Every bucket but those of the last instants is emitted; late ones again, on their own."""
+    streamed = sorted(tuple(r)[1:4] for r in streaming_jobs.custom_window_counter_stream(spark, broken_clock_tables).collect())
+    assert streamed == sorted([
+        (1, 0, 1), (1, -153722867280912, 1), (2, -153722867280911, 1), (2, 0, 1), (1, 0, 1),
+        (1, 29453760000, 1), (1, 29453760000, 1), (2, 29453760000000, 1), (2, 0, 1)])
+    assert streamed == sorted(tuple(r)[1:4] for r in stream_replay.custom_window_counter(spark, broken_clock_tables).collect())
+    alerts = [sorted(tuple(r) for r in job(spark, broken_clock_tables, 1).collect())
+              for job in (streaming_jobs.stream_overflow_alerts_stream, stream_replay.stream_overflow_alerts)]
+    assert alerts[0] == alerts[1]
+
+
+@pytest.mark.parametrize("report", [
+    stream_replay.soak_event_counter, stream_replay.state_size_profile, stream_replay.late_event_rate_by_delay,
+    stream_replay.batch_stream_agreement, stream_replay.watermark_late_events])
+def test_reports_take_broken_clocks(spark, broken_clock_tables, report):
+    assert report(spark, broken_clock_tables).collect() is not None
+
+
 def test_soak_counter_stream_matches_replay(spark, late_tables, sf_small):
     for folder in (late_tables, sf_small):
         replayed = sorted(tuple(r) for r in stream_replay.soak_event_counter(spark, folder).collect())
