@@ -56,6 +56,12 @@ def release_scratch(spark: SparkSession) -> None:
         path.getFileSystem(hadoop).delete(path, True)
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` has ended well."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def ship_by_value(module) -> None:
     """Pickle ``module``'s functions by value, so Python workers need not import this package."""
     from pyspark import cloudpickle

@@ -1,8 +1,8 @@
 """Run the streaming soak counter over a landed topic, one minute of records per micro-batch.
 
 A landed topic table is replayed the way its consumer read it: each record
-once, minute by minute of record timestamp. Each minute is appended to the
-topic's landing folder, and the stream is triggered with ``availableNow``
+once, minute by minute of record timestamp. Each minute lands in a folder of
+its own, and the stream is triggered with ``availableNow``
 from its checkpoint, so every minute becomes one micro-batch and every
 trigger is a restart from the checkpoint. Against a live broker the same job reads the
 topic with ``soakwin.sources.kafka.topic_stream`` instead.
@@ -10,6 +10,8 @@ topic with ``soakwin.sources.kafka.topic_stream`` instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from soakwin.functions.event_time import batch_minute
 from soakwin.functions.json_events import payload_text, with_strict_decode
 from soakwin.functions.properties import DEFAULT_WINDOW_MS, settings_by_topic
 from soakwin.operators.records import RECORD_KEY
-from soakwin.session import scratch_path
+from soakwin.session import is_written, scratch_path
 from soakwin.streaming.soak_stream import SoakSink, key_window_stream, use_current_watermark_for_late_rows
 
 # The Kafka source's record layout, declared for file-based replays.
@@ -57,6 +59,9 @@ def decoded_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, bad
 
 
+TOPICS_AT_ONCE = 8
+
+
 @dataclass
 class TopicRun:
     """One topic's stream: its settings and folders."""
@@ -106,11 +111,16 @@ class TopicReplay:
             self.topics[topic].minutes.append(row["batch_ms"])
 
     def land(self, run: TopicRun, minute_ms: int) -> None:
-        """Append one minute of the topic's records, each record once, to its landing folder.
+        """Write one minute of the topic's records, each record once, to the minute's landing folder.
 
+        A minute that has landed is left alone, and one whose write was cut
+        short is written anew, so a repeated attempt adds no record.
         The topic and timestamp-range filter reaches the Parquet scan, so row
         groups outside the minute are skipped by their statistics.
         """
+        folder = f"{run.land_dir}/{minute_ms}"
+        if is_written(self.spark, folder):
+            return
         start = F.timestamp_millis(F.lit(minute_ms))
         end = F.timestamp_millis(F.lit(minute_ms + 60_000))
         (
@@ -118,14 +128,17 @@ class TopicReplay:
             .where((F.col("topic") == run.topic) & (F.col("timestamp") >= start) & (F.col("timestamp") < end))
             .dropDuplicates(RECORD_KEY)
             .select(*[f.name for f in TOPIC_SCHEMA.fields])
-            .write.mode("append").parquet(run.land_dir)
+            .write.mode("overwrite").parquet(folder)
         )
 
+    def landed(self, run: TopicRun) -> DataFrame:
+        """The topic's landed minutes as a stream."""
+        return self.spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{run.land_dir}/*")
+
     def trigger(self, run: TopicRun) -> None:
         """Start the topic's soak stream from its checkpoint and process everything landed."""
         use_current_watermark_for_late_rows(self.spark)
-        source = self.spark.readStream.schema(TOPIC_SCHEMA).parquet(run.land_dir)
-        events, bad = decoded_events(source)
+        events, bad = decoded_events(self.landed(run))
         quarantine = (
             bad.writeStream.outputMode("append").format("parquet")
             .option("path", f"{self.out_dir}/quarantine/stream={run.stream_id}")
@@ -157,7 +170,7 @@ class TopicReplay:
 
     def run(self, before_minute_ms: int | None = None, from_minute_ms: int | None = None) -> None:
         """Feed every topic's minutes in ``[from_minute_ms, before_minute_ms)`` one trigger each."""
-        for run in self.topics.values():
+        def feed_all(run: TopicRun) -> None:
             for minute in run.minutes:
                 if before_minute_ms is not None and minute >= before_minute_ms:
                     continue
@@ -165,6 +178,13 @@ class TopicReplay:
                     continue
                 self.feed(run, minute)
 
+        self.each_topic(feed_all)
+
+    def each_topic(self, work: Callable[[TopicRun], None]) -> None:
+        """Do ``work`` for every topic, several topics at the same time."""
+        with ThreadPoolExecutor(TOPICS_AT_ONCE) as pool:
+            list(pool.map(work, self.topics.values()))
+
     def _read(self, table: str, schema: str) -> DataFrame:
         reader = self.spark.read.format(self.fmt).schema(schema + ", stream INT, epoch BIGINT")
         if self.fmt == "csv":
@@ -193,22 +213,22 @@ def bucket_counter_run(replay: "TopicReplay", out_dir: str) -> dict:
     """
     from soakwin.streaming.custom_window import bucket_counter_stream
 
-    outputs = {}
-    for run in replay.topics.values():
-        target = f"{out_dir.rstrip('/')}/{run.stream_id}"
+    outputs = {run.topic: f"{out_dir.rstrip('/')}/{run.stream_id}" for run in replay.topics.values()}
+
+    def feed_all(run: TopicRun) -> None:
         checkpoint = f"{replay.work_dir}/bucket-checkpoints/{run.stream_id}"
         for minute in run.minutes:
             replay.land(run, minute)
-            source = replay.spark.readStream.schema(TOPIC_SCHEMA).parquet(run.land_dir)
-            events, _ = decoded_events(source)
+            events, _ = decoded_events(replay.landed(run))
             query = (
                 bucket_counter_stream(events, run.delay_ms)
                 .writeStream.outputMode("append").format("parquet")
-                .option("path", target).option("checkpointLocation", checkpoint)
+                .option("path", outputs[run.topic]).option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start()
             )
             query.awaitTermination()
-        outputs[run.topic] = target
+
+    replay.each_topic(feed_all)
     return outputs
 
 
@@ -220,20 +240,20 @@ def overflow_alert_run(replay: "TopicReplay", out_dir: str, max_count: int = 4)
     """
     from soakwin.streaming.overflow_alerts import overflow_alert_stream
 
-    outputs = {}
-    for run in replay.topics.values():
-        target = f"{out_dir.rstrip('/')}/{run.stream_id}"
+    outputs = {run.topic: f"{out_dir.rstrip('/')}/{run.stream_id}" for run in replay.topics.values()}
+
+    def feed_all(run: TopicRun) -> None:
         checkpoint = f"{replay.work_dir}/alert-checkpoints/{run.stream_id}"
         for minute in run.minutes:
             replay.land(run, minute)
-            source = replay.spark.readStream.schema(TOPIC_SCHEMA).parquet(run.land_dir)
-            events, _ = decoded_events(source)
+            events, _ = decoded_events(replay.landed(run))
             query = (
                 overflow_alert_stream(events, run.delay_ms, max_count)
                 .writeStream.outputMode("append").format("parquet")
-                .option("path", target).option("checkpointLocation", checkpoint)
+                .option("path", outputs[run.topic]).option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start()
             )
             query.awaitTermination()
-        outputs[run.topic] = target
+
+    replay.each_topic(feed_all)
     return outputs

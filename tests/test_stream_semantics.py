@@ -125,6 +125,16 @@ def test_bucket_counter_stream_matches_replay(spark, late_tables):
     assert (TOPIC, 1, 0, 1, False) in streamed
 
 
+def test_minute_landed_twice_counts_once(spark, late_tables):
+    replay = streaming_jobs._replay(spark, late_tables)
+    run = replay.topics[TOPIC]
+    for minute in run.minutes:
+        replay.land(run, minute)
+        replay.feed(run, minute)
+    counted = {tuple(r) for r in replay.key_windows().select(*streaming_jobs.KEY_WINDOW_COLUMNS).collect()}
+    assert counted == _brute_force()[0]
+
+
 @pytest.fixture(scope="module")
 def broken_clock_tables(spark):
     folder = tempfile.mkdtemp(prefix="soakwin-clocks-")
