@@ -125,6 +125,12 @@ def test_bucket_counter_stream_matches_replay(spark, late_tables):
     assert (TOPIC, 1, 0, 1, False) in streamed
 
 
+def test_fail_fast_run_names_the_earliest_bad_window(spark, late_tables):
+    (topic, aborted, failure), = streaming_jobs.strict_soak_check(spark, late_tables).collect()
+    assert (topic, aborted) == (TOPIC, True)
+    assert failure.startswith("key window failed its count check: {'user_id': 2, 'window_start_ms': 0, 'cnt': 1")
+
+
 def test_minute_landed_twice_counts_once(spark, late_tables):
     replay = streaming_jobs._replay(spark, late_tables)
     run = replay.topics[TOPIC]
