@@ -14,7 +14,8 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED = 30  # per cent of a document's words
 SYMBOLS = "#*$%&|<>"
-MAX_DOCS_PER_HOST = 100
+MAX_SHARE_OF_HOST = 0.05  # of its different documents
+MAX_DOCS_PER_HOST = 3  # repeats that say nothing about a host, however small
 MIN_LEFT = 0.2
 
 
@@ -62,34 +63,41 @@ def measures(text: Column) -> dict[str, Column]:
 
 
 def host_lines(docs: DataFrame, host: str, text: str, row_id: str) -> DataFrame:
-    """(row_id, body, place, words, line): a row for each line with a word; ``line`` is a hash of its host and key."""
+    """(row_id, body, place, words, host, line): a row for each line with a word.
+
+    ``host`` is a hash of the host, ``line`` one of the host and the line's key.
+    """
     line = F.col("line")
     return (
         docs.select(F.col(row_id).alias("row_id"), F.col(host).alias("host"), F.xxhash64(text).alias("body"),
                     F.posexplode(F.split(text_of(text), "\n")).alias("place", "line"))
         .withColumn("words", F.regexp_count(line, F.lit(WORD))).where("words > 0")
-        .select("row_id", "body", "place", "words", F.xxhash64("host", F.col("host").isNull(), line_key(line)).alias("line"))
+        .select("row_id", "body", "place", "words", F.xxhash64("host", F.col("host").isNull()).alias("host"),
+                F.xxhash64("host", F.col("host").isNull(), line_key(line)).alias("line"))
     )
 
 
-def template_lines(lines: DataFrame, max_docs: int) -> DataFrame:
-    """(line): what more than ``max_docs`` different documents of a host hold.
+def template_lines(lines: DataFrame, max_docs: int, max_share: float) -> DataFrame:
+    """(line): what more than ``max_docs`` and more than ``max_share`` of a host's different documents hold.
 
     Documents with the same text are one document here: copies are for
-    deduplication to remove, not a sign of a page template.
+    deduplication to remove, not a sign of a page template. Documents without
+    a word don't count.
     """
-    return (lines.select("line", "body").distinct().groupBy("line").agg(F.count("*").alias("docs"))
-            .where(F.col("docs") > max_docs).select("line"))
+    sizes = written(lines.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("host_docs")), "host-sizes")
+    often = (lines.select("host", "line", "body").distinct().groupBy("host", "line").agg(F.count("*").alias("docs"))
+             .where(F.col("docs") > max_docs))
+    return often.join(sizes, "host").where(F.col("docs") > max_share * F.col("host_docs")).select("line")
 
 
 def judge(docs: DataFrame, text: str = "text", host: str = "source", row_id: str = "doc_id",
-          max_docs: int = MAX_DOCS_PER_HOST, min_left: float = MIN_LEFT) -> DataFrame:
+          max_docs: int = MAX_DOCS_PER_HOST, min_left: float = MIN_LEFT, max_share: float = MAX_SHARE_OF_HOST) -> DataFrame:
     """(row_id, body, measures, base_failed, places, n_words_left, kept) for every row, without its text.
 
     ``body`` is a hash of the text, ``places`` the lines to remove from it.
     """
     lines = written(host_lines(docs, host, text, row_id), "host-lines")
-    templates = written(template_lines(lines, max_docs), "template-lines")
+    templates = written(template_lines(lines, max_docs, max_share), "template-lines")
     # As tables of their own these are known to be small, and the measures are taken once.
     removed = written(
         lines.join(templates, "line").select("row_id", "body", "place", "words").distinct()
@@ -111,20 +119,20 @@ RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
 def apply_rules(docs: DataFrame, text: str = "text", host: str = "source", row_id: str = "doc_id",
-                max_docs: int = MAX_DOCS_PER_HOST, min_left: float = MIN_LEFT) -> DataFrame:
+                max_docs: int = MAX_DOCS_PER_HOST, min_left: float = MIN_LEFT, max_share: float = MAX_SHARE_OF_HOST) -> DataFrame:
     """Add the measures, ``base_failed``, ``n_words_left``, ``kept`` and ``clean_text``.
 
     A document fails the base rules if it has fewer than 20 words or if more
     than 30% of them lie in repeated runs of eight. ``clean_text`` is the text
-    without the lines that its host repeats in more than ``max_docs``
-    documents; a document left with less than ``min_left`` of its words is
-    rejected too. A missing text has no words; a missing host is a host of its
+    without the lines that more than ``max_share`` of its host's different
+    documents hold, and more than ``max_docs`` of them; a document left with
+    less than ``min_left`` of its words is rejected too. A missing text has no words; a missing host is a host of its
     own. Repeated rows are judged alike. Result columns replace input columns
     of the same name.
     """
     rows, names = sealed(docs)
     body, key = names[text], names[row_id]
-    verdict = judge(rows, body, names[host], key, max_docs, min_left).dropDuplicates(["row_id", "body"])
+    verdict = judge(rows, body, names[host], key, max_docs, min_left, max_share).dropDuplicates(["row_id", "body"])
     whole = F.split(text_of(body), "\n")
     rest = F.array_except(F.sequence(F.lit(0), F.size(whole) - 1), F.col("places"))
     clean = F.when(F.col("places").isNull(), text_of(body)).otherwise(

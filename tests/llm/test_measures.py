@@ -46,6 +46,17 @@ def test_lines_a_host_repeats(spark):
     assert not got[30].kept and got[30].clean_text == ""
 
 
+def test_lines_most_pages_of_a_small_host_share(spark):
+    prose = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
+    footer = " ".join(f"footer{j}" for j in range(25))
+    small = [(i, f"{prose(i)}\n{footer}", "small") for i in range(9)] + [(9, footer, "small")]
+    large = [(100 + i, prose(100 + i) + ("\nseldom said here" if i < 5 else f"\n{footer}" if i < 15 else ""), "large") for i in range(150)]
+    frame = spark.createDataFrame(small + large, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in quality_rules.apply_rules(frame).collect()}
+    assert all(got[i].kept and got[i].clean_text == prose(i) for i in range(9)) and not got[9].kept
+    assert all(got[i].clean_text == text.removesuffix(f"\n{footer}") for i, text, _ in large)
+
+
 def test_quality_of_no_rows(no_docs):
     assert quality_rules.apply_rules(no_docs).count() == 0
 
