@@ -107,13 +107,10 @@ def _maybe_known(lines: pa.Table, filters: pa.Table) -> pa.Table:
 
 
 def _forget(lines: pa.Table, filters: pa.Table) -> pa.Table:
-    left = lines.column("k1").unique().to_numpy()
     out = []
-    for row in range(len(filters)):
+    for row in range(len(filters)):  # one, as lines and filters meet by shard and segment
         found = _loaded(filters.column("slots")[row])
-        here = found.holds(left)
-        found.remove(left[here])
-        left = left[~here]
+        found.remove(lines.column("k1").unique().to_numpy())
         out.append(_stored(filters.column("shard")[row].as_py(), filters.column("segment")[row].as_py(), found))
     return pa.concat_tables(out) if out else filters
 
@@ -146,8 +143,10 @@ class LineStore:
     """The state after some insertions and deletions; each of them returns a new store.
 
     ``holdings`` has a row for each line and document, ``counts`` the number of
-    documents of each line and the smallest of them, ``filters`` the cuckoo
-    filters by shard. A store only refers to finished tables, so a job that
+    documents of each line, the smallest of them and the segment whose filter
+    has the line's mark, ``filters`` the cuckoo filters by shard and segment.
+    Only that filter forgets the line: another may seem to hold it by mistake,
+    and the mark found there belongs to another line. A store only refers to finished tables, so a job that
     fails leaves it as it was.
     """
 
@@ -163,14 +162,14 @@ class LineStore:
     def insert(self, docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> LineStore:
         """Take in documents whose ids are new to the store; rows without an id hold no lines."""
         held = written(held_lines(docs, row_id, text), "lines-held")
-        batch = written(_counted(held), "lines-counted")
+        batch = written(_counted(held).withColumn("segment", F.lit(self.segments)), "lines-counted")
         fresh = self._sharded(batch).groupBy("shard").applyInArrow(_new_filter(self.segments), FILTER_ROW)
         if self.holdings is None:
             return LineStore(self.n_shards, held, batch, written(fresh, "lines-filters"), 1)
         known = self.maybe_known(batch)
         before = self.counts.join(known, KEY, "left_semi")
         merged = before.unionByName(batch.join(known, KEY, "left_semi")).groupBy(*KEY).agg(
-            F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc"))
+            F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc"), F.min("segment").alias("segment"))
         counts = self.counts.join(known, KEY, "left_anti").unionByName(batch.join(known, KEY, "left_anti")).unionByName(merged)
         unseen = self._sharded(batch.join(before, KEY, "left_anti")).groupBy("shard").applyInArrow(
             _new_filter(self.segments), FILTER_ROW)
@@ -186,15 +185,16 @@ class LineStore:
         """Take out the documents in ``ids`` (doc_id); lines nobody else holds are forgotten."""
         gone = written(self.holdings.join(ids, "doc_id", "left_semi").select(*KEY).distinct(), "lines-gone")
         held = written(self.holdings.join(ids, "doc_id", "left_anti"), "lines-held")
-        still = _counted(held.join(gone, KEY, "left_semi"))
+        segments = self.counts.join(gone, KEY, "left_semi").select(*KEY, "segment")
+        still = _counted(held.join(gone, KEY, "left_semi")).join(segments, KEY)
         counts = written(self.counts.join(gone, KEY, "left_anti").unionByName(still), "lines-counted")
-        forgotten = self._sharded(gone.join(counts, KEY, "left_anti"))
-        filters = forgotten.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(_forget, FILTER_ROW)
+        forgotten = self._sharded(segments.join(counts, KEY, "left_anti")).withColumn("segment", F.col("segment").cast("long"))
+        filters = forgotten.groupBy("shard", "segment").cogroup(self.filters.groupBy("shard", "segment")).applyInArrow(_forget, FILTER_ROW)
         return LineStore(self.n_shards, held, counts, written(filters, "lines-filters"), self.segments)
 
     def repeated_places(self) -> DataFrame:
         """(doc_id, body, dropped): where a document repeats lines of one with a smaller id."""
-        shared = self.counts.where("n_docs > 1").drop("n_docs")
+        shared = self.counts.where("n_docs > 1").drop("n_docs", "segment")
         return (self.holdings.join(shared, KEY).where("doc_id > first_doc")
                 .groupBy("doc_id", "body").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("dropped")))
 

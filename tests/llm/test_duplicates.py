@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
+from itertools import count
 
 import numpy as np
 import xxhash
@@ -136,6 +137,21 @@ def test_line_store_takes_documents_in_and_out(docs, rows):
     assert cleaned(smaller.insert(part(0)), docs) == kept_lines(rows)
 
 
+def test_forgetting_a_line_spares_another_with_the_same_mark(spark):
+    seen: dict[int, str] = {}
+    for i in count():  # two lines that a filter of one bucket can't tell apart
+        line = f"made-up line {i}"
+        other = seen.setdefault(xxhash.xxh64_intdigest(line.encode(), seed=42) >> 49, line)
+        if other != line:
+            break
+    docs = lambda *some: spark.createDataFrame(some, "doc_id long, text string")
+    more = "\n".join(f"one of many lines {i}" for i in range(3000))  # in a large filter the two have places of their own
+    store = line_dedup.LineStore(1).insert(docs((1, other))).insert(docs((2, line), (4, more)))
+    store = store.delete(docs((2, line)).select("doc_id")).insert(docs((3, other)))
+    assert [(r.n_docs, r.first_doc) for r in store.counts.where("first_doc < 4").collect()] == [(2, 1)]
+    assert [r.doc_id for r in store.repeated_places().collect()] == [3]
+
+
 def test_cuckoo_filter_forgets_what_is_removed():
     keys = np.random.default_rng(5).integers(-(1 << 63), 1 << 63, 20_000, dtype=np.int64)
     made = line_dedup.CuckooFilter.of(keys)
