@@ -24,7 +24,6 @@ CAPACITY = 1024
 NEARLY_FULL = 0.999
 FAN_IN = 8
 ITEMS_AT_ONCE = 1 << 20
-MERGED_SHARE = 0.99  # a round that leaves more than this share of its sequences underfull is the last
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,20 +80,26 @@ def pack_items(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (long) to rows whose long ``length`` is between 1 and ``capacity``.
 
     ``items`` is read several times, so it should be a written table. Rounds go
-    on until one partition has packed all that was left, or until a round hardly
-    merges anything. Equal and repeated rows
-    are items of their own. Columns named ``bin``, ``offset`` and
+    on until one partition, or as few as may hold them, has packed all that was
+    left, or until no two sequences fit together. Equal and repeated rows are
+    items of their own. Columns named ``bin``, ``offset`` and
     ``sequence_id`` are replaced.
     """
     items = items.drop("bin", "offset", "sequence_id")
     packed = written(_packed(items, capacity), "packed")
-    underfull = lambda bins: written(bins.groupBy("bin").agg(F.sum("length").alias("length")).where(
-        F.col("length") < NEARLY_FULL * capacity), "packed-under")
+
+    def underfull(bins: DataFrame) -> DataFrame:
+        """The sequences that have room for the shortest one; the others can't merge any more."""
+        under = written(bins.groupBy("bin").agg(F.sum("length").alias("length")).where(
+            F.col("length") < NEARLY_FULL * capacity), "packed-under")
+        shortest = under.agg(F.min("length")).first()[0] or 0
+        return under.where(F.col("length") <= capacity - shortest)
+
     parts = packed.select(F.expr("shiftright(bin, 40)")).distinct().count()
     under, moved, turn = underfull(packed), None, 0
     left = under.count()
-    while left > 1 and parts > 1:
-        turn, parts = turn + 1, max(-(-parts // FAN_IN), -(-left // ITEMS_AT_ONCE))
+    while left > 1 and (fewer := max(-(-parts // FAN_IN), -(-left // ITEMS_AT_ONCE))) < parts:
+        turn, parts = turn + 1, fewer
         merged = written(_packed(under.withColumnRenamed("bin", "item").repartition(parts), capacity), "packed-merged")
         merged = merged.withColumn("bin", F.col("bin") + F.lit(turn << 57))  # numbers of this round only
         step = merged.select("item", F.col("bin").alias("to"), F.col("offset").alias("by"))
@@ -105,9 +110,7 @@ def pack_items(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                 "bin", F.coalesce("to", "sequence_id").alias("sequence_id"), (F.col("shift") + F.coalesce("by", F.lit(0))).alias("shift"))
         moved = written(moved, "packed-moved")
         under = underfull(merged)
-        before, left = left, under.count()
-        if left > MERGED_SHARE * before:
-            break
+        left = under.count()
     if moved is None:
         return packed.withColumnRenamed("bin", "sequence_id")
     return packed.join(moved, "bin", "left").select(

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -94,6 +95,11 @@ def test_packing_merges_what_partitions_leave(spark):
     assert packing.pack_items(items.limit(0)).count() == 0
 
 
+def test_packing_brings_few_short_sequences_together(spark):
+    items = spark.range(0, 64 * 101, 1, 64).select(F.when(F.col("id") % 101 == 0, 30).otherwise(1000).cast("long").alias("length"))
+    assert assert_packed(packing.pack_items(items).collect(), 1024) == 64 * 100 + 2
+
+
 def test_pipeline(spark, saved, rows, tokenizer_dir, monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir)
     docs = spark.read.parquet(f"{saved}/documents.parquet")
