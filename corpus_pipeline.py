@@ -29,8 +29,13 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    return simhash.near_duplicates(docs).where("doc_id = component_id").select(docs.columns)
+    """Keep one row of every group of near-duplicates: the one with the smallest id.
+
+    A group in which no row has an id keeps one of its rows too, and of several
+    rows with the smallest id only one stays. The text's hash, then the other
+    columns decide between them.
+    """
+    return simhash.one_of_each_group(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

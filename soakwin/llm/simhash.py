@@ -155,7 +155,10 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS, blocks: int = BLO
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", row_id: str = "doc_id", words: int = SHINGLE_WORDS,
                           radius: int = RADIUS) -> DataFrame:
-    """(id, same, fingerprint, component_id) for every row, without its text; ``same`` is a hash of it."""
+    """(id, same, fingerprint, component_id, root) for every row, without its text; ``same`` is a hash of it.
+
+    ``root`` is a fingerprint that names the component, also where no row has an id.
+    """
     key = docs.schema[row_id].dataType.simpleString()
     marked = written(docs.select(
         F.col(row_id).alias("id"), F.xxhash64(text).alias("same"), shingle_hashes(text_of(text), words).alias("hashes"),
@@ -165,8 +168,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", row_id: str = "do
     rooted = written(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")), "simhash-roots")
     first = written(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash-groups")
-    member = written(rooted.join(first, "root").select("fingerprint", "component_id"), "simhash-members")
-    return marked.join(member, "fingerprint").select("id", "same", "fingerprint", "component_id")
+    member = written(rooted.join(first, "root").select("fingerprint", "component_id", "root"), "simhash-members")
+    return marked.join(member, "fingerprint").select("id", "same", "fingerprint", "component_id", "root")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", row_id: str = "doc_id", words: int = SHINGLE_WORDS,
@@ -185,6 +188,24 @@ def near_duplicates(docs: DataFrame, text: str = "text", row_id: str = "doc_id",
         *unsealed(names, "fingerprint", "component_id"), "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
+    """One row of every component: the smallest id, rows without one last, then the smallest hash of the text.
+
+    If several rows share both, the smallest by all columns stays.
+    """
+    rows, names = sealed(docs)
+    found = near_duplicate_groups(rows, names[text], names[row_id])
+    chosen = written(
+        found.groupBy("root", "id", "same").agg(F.count("*").alias("n"))
+        .groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "same", "n")).alias("first"))
+        .select("root", "first.id", "first.same", "first.n"), "simhash-chosen")
+    here = F.col(names[row_id]).eqNullSafe(chosen["id"]) & (F.xxhash64(names[text]) == chosen["same"])
+    single = rows.join(chosen.where("n = 1"), here, "left_semi")
+    # Few groups repeat their first row, so only those rows are compared whole.
+    repeated = rows.join(chosen.where("n > 1"), here).groupBy("root").agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+    return single.unionByName(repeated).toDF(*docs.columns)
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and the smallest id among its near-duplicates."""
     return near_duplicate_groups(documents(spark, data_dir)).select(

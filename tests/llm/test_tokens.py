@@ -100,6 +100,14 @@ def test_packing_brings_few_short_sequences_together(spark):
     assert assert_packed(packing.pack_items(items).collect(), 1024) == 64 * 100 + 2
 
 
+def test_near_duplicates_leave_one_row_of_each_group(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    made = [(None, a, "en"), (None, a, "de"), (None, b, "en"), (5, b, "en"), (5, b, "de"), (7, b, "de"), (8, c, "en"), (8, c, "en")]
+    frame = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    got = corpus_pipeline.without_near_duplicates(spark, frame, "").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[1]) == [(None, a, "de"), (5, b, "de"), (8, c, "en")]
+
+
 def test_pipeline(spark, saved, rows, tokenizer_dir, monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir)
     docs = spark.read.parquet(f"{saved}/documents.parquet")
