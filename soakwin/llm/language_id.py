@@ -117,18 +117,20 @@ def _counts(batches):
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from a sample of (lang, text) rows, about ``per_language`` of each language.
+    """Learn from a sample of (lang, text) rows, about ``per_language`` different texts of each language.
 
     The sample is chosen by a hash of the text, so it does not depend on how
-    the table is partitioned, and its size not on the table's. Each pair of
+    the table is partitioned, and its size not on the table's. Copies of a text
+    count once. Each pair of
     families, and each pair of languages of one family, gets its classifier.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    texts = labelled.select("lang", F.xxhash64("text")).distinct()
+    sizes = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n)))), F.col("lang")) \
         if sizes else F.lit(0.0)
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
-    rows = chosen.select("lang", "text").mapInArrow(_counts, "lang string, counts binary").collect() if sizes else []
+    rows = chosen.select("lang", "text").distinct().mapInArrow(_counts, "lang string, counts binary").collect() if sizes else []
     rows.sort(key=lambda r: (r.lang, bytes(r.counts)))
     x = np.stack([np.frombuffer(r.counts, np.float32) for r in rows]) if rows else np.zeros((0, FEATURES), np.float32)
     x[:, 0] = 0

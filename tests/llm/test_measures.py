@@ -79,6 +79,14 @@ def test_language_model_without_labels(docs, no_docs):
     assert {r.lang_pred for r in language_id.identify(docs, one).collect()} == {"fr", "und"}
 
 
+def test_copies_of_a_text_count_once_in_training(spark):
+    made = [(lang, " ".join(f"{word}{chr(97 + i)}" for word in words)) for i in range(5)
+            for lang, words in (("en", ("the", "house", "river")), ("fr", ("les", "maison", "fleuve")))]
+    once = spark.createDataFrame(made, "lang string, text string")
+    model, same = (language_id.train(frame, per_language=5) for frame in (once, once.crossJoin(spark.range(400)).drop("id")))
+    assert model.languages == same.languages == ("en", "fr") and np.array_equal(model.weights, same.weights)
+
+
 def targets_by_hand(sizes: dict, weights=(1, 2, 3), most=3) -> dict:
     names = sorted(sizes, key=lambda s: (s is None, s))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
