@@ -20,6 +20,7 @@ from soakwin.llm.common import SPACES, documents, sealed, text_of, unsealed, wri
 
 MIN_CHARS = 10
 LINES_PER_SHARD = 1_000_000
+BATCHES = 2  # each writes the counts of all lines so far
 SLOTS = 4
 KEY = ["k1", "k2"]
 
@@ -220,8 +221,15 @@ def without_repeated_lines(docs: DataFrame, store: LineStore, row_id: str = "doc
 
 
 def store_of(docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> LineStore:
-    """A store that holds ``docs``, with a shard for each million documents or part of it."""
-    return LineStore(max(16, docs.count() // LINES_PER_SHARD + 1)).insert(docs, row_id, text)
+    """A store that holds ``docs``, with a shard for each million documents or part of it.
+
+    They come in batches, so that the filters of one choose which lines of the
+    next are looked up. All rows of an id are in one batch.
+    """
+    store = LineStore(max(16, docs.count() // LINES_PER_SHARD + 1))
+    for i in range(BATCHES):
+        store = store.insert(docs.where(F.pmod(F.xxhash64(row_id), F.lit(BATCHES)) == i), row_id, text)
+    return store
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

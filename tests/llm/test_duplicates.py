@@ -152,6 +152,11 @@ def test_forgetting_a_line_spares_another_with_the_same_mark(spark):
     assert [r.doc_id for r in store.repeated_places().collect()] == [3]
 
 
+def test_a_first_load_asks_the_filters(docs):
+    store = line_dedup.store_of(docs)
+    assert store.segments > 1 and {r.segment for r in store.counts.select("segment").distinct().collect()} == set(range(store.segments))
+
+
 def test_cuckoo_filter_forgets_what_is_removed():
     keys = np.random.default_rng(5).integers(-(1 << 63), 1 << 63, 20_000, dtype=np.int64)
     made = line_dedup.CuckooFilter.of(keys)
