@@ -3,24 +3,15 @@
 * Distinct keys per window: HyperLogLog++ (``approx_count_distinct``).
 * Lag quantiles: Greenwald-Khanna style ``percentile_approx``; its rank
   error is at most ``n / accuracy``.
-* Heavy hitters: mergeable Misra-Gries summaries (Agarwal et al., "Mergeable
-  Summaries", PODS 2012). Every task keeps at most ``capacity`` counters per
-  topic, the summaries are merged by key and trimmed again, so no task ever
-  holds all keys. A summary of capacity c under-counts any key by at most
-  n / (c + 1).
+* Heavy hitters: exact counts per key, which Spark adds up in each task first
+  and spills to disk if they don't fit in memory.
 """
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soakwin.session import ship_by_value
-
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
@@ -45,68 +36,9 @@ def approx_lag_quantiles(lagged: DataFrame, quantiles: list[float] | None = None
     )
 
 
-def _trim(counts: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """Misra-Gries reduction of exact or merged counts to at most ``capacity`` keys per topic."""
-    out = []
-    for topic, grp in counts.groupby("topic", sort=False):
-        grp = grp.sort_values("c", ascending=False)
-        if len(grp) > capacity:
-            cut = int(grp["c"].iloc[capacity])
-            grp = grp.iloc[:capacity].assign(c=lambda g: g["c"] - cut)
-            grp = grp[grp["c"] > 0]
-        out.append(grp)
-    if not out:
-        return counts.iloc[0:0]
-    return pd.concat(out, ignore_index=True)
-
-
-def _local_summaries(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
-        totals = {}
-        for b in batches:
-            parts.append(b.groupby(["topic", "user_id"], sort=False).size().rename("c").reset_index())
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(["topic", "user_id"], sort=False)["c"].sum().reset_index()
-        for topic, n in counts.groupby("topic")["c"].sum().items():
-            totals[topic] = n
-        trimmed = _trim(counts, capacity)
-        yield trimmed.assign(n=0)[["topic", "user_id", "c", "n"]].astype({"c": "int64", "n": "int64"})
-        yield pd.DataFrame({"topic": list(totals), "user_id": [None] * len(totals),
-                            "c": [0] * len(totals), "n": list(totals.values())}).astype(
-            {"c": "int64", "n": "int64", "user_id": "Int64"})
-    return run
-
-
-def approx_heavy_keys(events: DataFrame, share: float = 0.01, error: float = 0.005,
-                      capacity: int = 1000) -> DataFrame:
-    """Keys holding at least ``share`` of their topic's events.
-
-    With capacity c the estimate is at most n/(c+1) below the true count.
-    Keys are reported when the estimate reaches ``share - error/2`` of n:
-    every key of share >= ``share`` is reported and none below
-    ``share - error`` is, as long as n/(c+1) <= error/2 * n.
-    """
-    if 1.0 / (capacity + 1) > error / 2:
-        raise ValueError("capacity too small for the requested error")
-    ship_by_value(sys.modules[__name__])
-    schema = "topic string, user_id bigint, c bigint, n bigint"
-    local = events.select("topic", "user_id").mapInPandas(_local_summaries(capacity), schema)
-    merged = local.groupBy("topic", "user_id").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
-    totals = merged.where(F.col("user_id").isNull()).select("topic", F.col("n").alias("total"))
-    keys = merged.where(F.col("user_id").isNotNull())
-    # Global trim: subtract the (capacity+1)-th largest merged counter per topic.
-    w = Window.partitionBy("topic").orderBy(F.col("c").desc())
-    ranked = keys.withColumn("r", F.row_number().over(w))
-    cut = ranked.where(F.col("r") == capacity + 1).select("topic", F.col("c").alias("cut"))
-    est = (
-        ranked.where(F.col("r") <= capacity)
-        .join(cut, "topic", "left")
-        .withColumn("events_approx", F.col("c") - F.coalesce("cut", F.lit(0)))
-        .join(totals, "topic")
-    )
-    return (
-        est.where(F.col("events_approx") >= F.col("total") * F.lit(share - error / 2))
-        .select("topic", "user_id", F.col("events_approx").cast("bigint").alias("events_approx"))
-    )
+def approx_heavy_keys(events: DataFrame, share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of their topic's events, with their number of events."""
+    counts = events.groupBy("topic", "user_id").agg(F.count("*").alias("events_approx"))
+    totals = counts.groupBy("topic").agg(F.sum("events_approx").alias("total"))
+    return (counts.join(totals, "topic").where(F.col("events_approx") / F.col("total") >= share)
+            .select("topic", "user_id", "events_approx"))

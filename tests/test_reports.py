@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from soakwin.operators import approx
 from soakwin.plans import dumps, partitions, stream_replay, whole_log
 
 
@@ -51,6 +52,11 @@ def test_approx_heavy_keys_bounds(spark, odd_dir):
             assert abs(got[(topic, user)] - n) <= 0.005 * totals[topic]
 
 
+def test_heavy_keys_among_many_others_are_counted_in_full(spark):
+    events = spark.range(0, 8000, 1, 4).selectExpr("'t' AS topic", "IF(id % 4 = 0, -1, id) AS user_id")
+    assert [tuple(r) for r in approx.approx_heavy_keys(events).collect()] == [("t", -1, 2000)]
+
+
 def test_approx_keys_per_window_within_five_percent(spark, odd_dir):
     exact = {(r["topic"], r["window_start_ms"]): r["num_keys"]
              for r in whole_log.keys_per_window(spark, odd_dir).collect()}
