@@ -193,6 +193,14 @@ def earliest_holders(texts: list[bytes], held_by: np.ndarray) -> tuple[np.ndarra
     return earliest, counts
 
 
+def compressed(data: bytes | np.ndarray, level: int = 3) -> bytes:
+    return pa.Codec("zstd", level).compress(data if isinstance(data, bytes) else data.tobytes(), asbytes=True)
+
+
+def opened(data: bytes, kind: type = np.uint8) -> np.ndarray:
+    return np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), kind)
+
+
 SLICE = "slice long, size long, ids array<bigint>, ends binary, body binary"
 PARTS = "slice long, bucket int, sizes binary, docs binary, body binary"
 
@@ -205,14 +213,13 @@ def _slices(batches):
         ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
         yield pa.RecordBatch.from_arrays(
             [pa.array([base + n]), pa.array(ends[-1:]), pa.array([part.column("id").to_pylist()], pa.list_(pa.int64())), pa.array([ends.tobytes()]),
-             pa.array([pa.compress(b"".join(texts), "zstd", asbytes=True)])], ["slice", "size", "ids", "ends", "body"])
+             pa.array([compressed(b"".join(texts), 7)])], ["slice", "size", "ids", "ends", "body"])
 
 
 def _opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, ends and ids of a slice; missing ids are the largest."""
     ends = np.frombuffer(row["ends"], np.int64)
-    body = pa.decompress(row["body"], int(ends[-1]), "zstd", asbytes=True) if ends[-1] else b""
-    return np.frombuffer(body, np.uint8), ends, np.array([NO_ID if i is None else i for i in row["ids"]], np.int64)
+    return opened(row["body"]), ends, np.array([NO_ID if i is None else i for i in row["ids"]], np.int64)
 
 
 def _rows(schema: list[str], rows: list[tuple]) -> pa.Table:
@@ -235,16 +242,16 @@ def repeated_anchors(slices: DataFrame, bits: int, common: int) -> DataFrame:
             for row in batch.to_pylist():
                 body, ends, _ = _opened(row)
                 found, times = np.unique(stretches(body, ends)[3], return_counts=True)
-                # Six bytes tell anchors apart well enough: a chance match costs time only.
-                short = found.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6]
+                # Five bytes tell a bucket's anchors apart well enough: a chance match costs time only.
+                short = (found << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5]
                 times = np.minimum(times, 255).astype(np.uint8)
                 yield from _rows(["bucket", "slice", "anchors", "times"], [
                     (b, row["slice"], short[lo:hi].tobytes(), times[lo:hi].tobytes()) for b, lo, hi in _in_buckets(found, bits)]).to_batches()
 
     def mark(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(x, np.uint8).reshape(-1, 6) for x in table.column("anchors").to_pylist()]
+        sent = [np.frombuffer(x, np.uint8).reshape(-1, 5) for x in table.column("anchors").to_pylist()]
         wide = np.zeros((sum(map(len, sent)), 8), np.uint8)
-        wide[:, 2:] = np.concatenate(sent)
+        wide[:, 3:] = np.concatenate(sent)
         _, anchor = np.unique(wide.view(">u8").ravel().astype(np.uint64), return_inverse=True)
         times = np.bincount(anchor, np.frombuffer(b"".join(table.column("times").to_pylist()), np.uint8))[anchor]
         marks = (times > 1).astype(np.uint8) + (times > common)
@@ -286,10 +293,10 @@ def repeated_stretches(slices: DataFrame, marks: DataFrame, bits: int) -> DataFr
         which = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip(starts.tolist(), (stops + SPAN - 1).tolist())], np.uint32)
         firsts = np.unique(which, return_index=True)[1]
         texts, held_by, key = list(known), ids[doc[firsts]], key[firsts]
-        out = [(row["slice"], -1, (stops - starts).astype(np.uint8).tobytes(), starts.astype(np.uint32).tobytes(), which.tobytes())]
+        out = [(row["slice"], -1, *map(compressed, ((stops - starts).astype(np.uint8), starts.astype(np.uint32), which)))]
         for bucket, lo, hi in _in_buckets(key, bits):
-            some = b"".join(texts[lo:hi])
-            out.append((row["slice"], bucket, bytes(map(len, texts[lo:hi])), held_by[lo:hi].tobytes(), pa.compress(some, "zstd", asbytes=True)))
+            some = texts[lo:hi]
+            out.append((row["slice"], bucket, *map(compressed, (bytes(map(len, some)), held_by[lo:hi], b"".join(some)))))
         return _rows(schema, out)
 
     return slices.groupBy("slice").cogroup(marks.groupBy("slice")).applyInArrow(gather, PARTS)
@@ -299,12 +306,11 @@ def _answered(table: pa.Table) -> pa.Table:
     """For the stretches of a bucket who held each passage first: pieces of a stretch, their lengths, the ids."""
     rows, known, which = table.to_pylist(), {}, []
     for row in rows:
-        lengths = np.frombuffer(row["sizes"], np.uint8).astype(np.int64)
-        text = pa.decompress(row["body"], int(lengths.sum()), "zstd", asbytes=True)
+        lengths, text = opened(row["sizes"]).astype(np.int64), opened(row["body"]).tobytes()
         ends = np.cumsum(lengths)
         which.append(np.array([known.setdefault(text[a:b], len(known)) for a, b in zip((ends - lengths).tolist(), ends.tolist())], np.int64))
     held_by = np.full(len(known), NO_ID)
-    np.minimum.at(held_by, np.concatenate(which), np.frombuffer(b"".join(r["docs"] for r in rows), np.int64))
+    np.minimum.at(held_by, np.concatenate(which), np.concatenate([opened(r["docs"], np.int64) for r in rows]))
     earliest, counts = earliest_holders(list(known), held_by)
     begins = np.cumsum(counts) - counts
     new = np.ones(len(earliest), bool)
@@ -318,7 +324,7 @@ def _answered(table: pa.Table) -> pa.Table:
     for row, some in zip(rows, which):
         n = pieces[some]
         at = np.repeat(first[some] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        out.append((row["slice"], row["bucket"], n.astype(np.uint8).tobytes(), ids[at].tobytes(), length[at].tobytes()))
+        out.append((row["slice"], row["bucket"], *map(compressed, (n.astype(np.uint8), ids[at], length[at]))))
     return _rows(["slice", "bucket", "sizes", "docs", "body"], out)
 
 
@@ -329,8 +335,8 @@ def _removed(left: pa.Table, right: pa.Table) -> pa.Table:
     cover = np.zeros(len(body) + 1, np.int64)
     rows = sorted(right.to_pylist(), key=lambda r: r["bucket"])
     if len(rows) > 1:
-        starts, which = (np.frombuffer(rows[0][c], np.uint32).astype(np.int64) for c in ("docs", "body"))
-        pieces, holder, length = (np.frombuffer(b"".join(r[c] for r in rows[1:]), kind).astype(np.int64)
+        starts, which = (opened(rows[0][c], np.uint32).astype(np.int64) for c in ("docs", "body"))
+        pieces, holder, length = (np.concatenate([opened(r[c], kind) for r in rows[1:]]).astype(np.int64)
                                   for c, kind in (("sizes", np.uint8), ("docs", np.int64), ("body", np.uint8)))
         first = np.cumsum(pieces) - pieces
         within = np.cumsum(length) - length  # passages before each piece, less those before its stretch
