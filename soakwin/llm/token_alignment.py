@@ -4,7 +4,8 @@ Tokens of both end together at some bytes; these cuts divide the text into
 groups. They are found by divide and conquer: bisecting finds a cut near the
 middle, then both halves are divided further, until an interval has no cut.
 Both tokenizers always cut before a space that stands between other characters,
-so each distinct word is aligned once and remembered.
+after a word's last letter and at the start of a line, so each distinct word is
+aligned once and remembered.
 
 Where two tokens end together they are linked, and links are counted over all
 documents to tell usual pairs from chance ones.
@@ -15,8 +16,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from bisect import bisect_left
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +30,11 @@ from soakwin.llm.common import documents, in_slices, worker_cache, written
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-REMEMBERED = 150_000  # words
+REMEMBERED = 300_000  # words
 
-# Before a space that neither follows a space nor precedes white space.
-WORD_CUT = re.compile(r"(?<=[^ ])(?= [^\s])")
+# Before a space that neither follows a space nor precedes white space, before
+# a comma or full stop after a letter, and between a single line end and a character.
+WORD_CUT = re.compile(r"(?<=[^ ])(?= \S)|(?<=[^\W\d_])(?=[.,])|(?<=\S\n)(?=\S)")
 
 
 def middle_cut(a: list[int], b: list[int], a_lo: int, a_hi: int, b_lo: int, b_hi: int) -> tuple[int, int] | None:
@@ -57,7 +61,7 @@ def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
         if found:
             i, j = found
             cuts.append((i + 1, j + 1))
-            open_ += [(a_lo, i, b_lo, j), (i + 1, a_hi, j + 1, b_hi)]
+            open_ += [x for x in ((a_lo, i, b_lo, j), (i + 1, a_hi, j + 1, b_hi)) if x[0] < x[1] and x[2] < x[3]]
     return sorted(cuts) + ([(len(a), len(b))] if a else [])
 
 
@@ -84,6 +88,7 @@ class Aligner:
         self.a_bytes = [special[i] if i in special else bytes(of[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(i)]]
+        self.a_texts, self.b_texts = ([str(i) for i in range(len(x))] for x in (self.a_bytes, self.b_bytes))
         self.forget()
 
     def forget(self) -> None:
@@ -91,18 +96,25 @@ class Aligner:
         self.words: list[tuple] = []  # tokens of A, of B, groups and their text; the links' ids; None if bytes are lost
 
     def _add(self, words: list[str]) -> None:
-        """Align words that begin with a space."""
-        coded = self.a.encode_batch_fast(words, add_special_tokens=False)
-        for word, a, b in zip(words, (x.ids for x in coded), self.b.encode([w[1:] for w in words], num_threads=1)):
-            raw = word.encode()
+        """Align words not met before."""
+        a_texts, b_texts, a_bytes, b_bytes = self.a_texts, self.b_texts, self.a_bytes, self.b_bytes
+        # The model puts a space before a text. Words without one follow a line end, which is no part of any piece.
+        own = [w[1:] if w[0] == " " else "\n" + w for w in words]
+        for word, coded, b in zip(words, self.a.encode_batch_fast(words, add_special_tokens=False), self.b.encode(own, num_threads=1)):
+            a, b = coded.ids, b if word[0] == " " else b[2:]
             self.known[word] = len(self.words)
-            if b"".join(map(self.a_bytes.__getitem__, a)) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
+            a_parts, b_parts, raw = [a_bytes[i] for i in a], [b_bytes[i] for i in b], word.encode()
+            if b"".join(a_parts) != raw or b"".join(b_parts) != raw:
                 self.words.append(None)
                 continue
-            ends = [np.cumsum([len(of[i]) for i in ids]).tolist() for ids, of in ((a, self.a_bytes), (b, self.b_bytes))]
-            cuts = aligned(*ends)
-            groups = ";".join(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for (i, j), (k, m) in zip([(0, 0), *cuts], cuts))
-            self.words.append((len(a), len(b), len(cuts), groups, np.array([(a[i - 1], b[j - 1]) for i, j in cuts], np.uint32).tobytes()))
+            i = j = 0
+            groups, links = [], array("I")
+            for k, m in aligned(list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))):
+                groups.append(",".join([a_texts[x] for x in a[i:k]]) + "|" + ",".join([b_texts[x] for x in b[j:m]]))
+                links.append(a[k - 1])
+                links.append(b[m - 1])
+                i, j = k, m
+            self.words.append((len(a), len(b), len(groups), ";".join(groups), links.tobytes()))
 
     def align(self, texts: list[str | None]):
         """For each text: tokens of A, of B, groups, their text, the links' ids; nothing where bytes are lost."""
