@@ -4,8 +4,7 @@ Tokens of both end together at some bytes; these cuts divide the text into
 groups. They are found by divide and conquer: bisecting finds a cut near the
 middle, then both halves are divided further, until an interval has no cut.
 Both tokenizers always cut before a space that stands between other characters,
-after a word's last letter and at the start of a line, so each distinct word is
-aligned once and remembered.
+so each distinct word is aligned once for many texts.
 
 Where two tokens end together they are linked, and links are counted over all
 documents to tell usual pairs from chance ones.
@@ -16,13 +15,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
-from bisect import bisect_left
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,39 +27,42 @@ from soakwin.llm.common import documents, in_slices, worker_cache, written
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-REMEMBERED = 300_000  # words
+SLICE_BYTES = 6 << 20  # of text aligned at once; a distinct word is looked at once in each slice
 
-# Before a space that neither follows a space nor precedes white space, before
-# a comma or full stop after a letter, and between a single line end and a character.
-WORD_CUT = re.compile(r"(?<=[^ ])(?= \S)|(?<=[^\W\d_])(?=[.,])|(?<=\S\n)(?=\S)")
+WIDE_GAP = re.compile(r" (?:\s|$)")
+# Before a space that neither follows a space nor precedes white space.
+WORD_CUT = re.compile(r"(?<=[^ ])(?= \S)")
 
 
-def middle_cut(a: list[int], b: list[int], a_lo: int, a_hi: int, b_lo: int, b_hi: int) -> tuple[int, int] | None:
-    """Places in ``a`` and ``b`` of a common number, the first one found from the middle of ``a`` outwards."""
-    middle = (a_lo + a_hi) // 2
-    for step in range(a_hi - a_lo):
-        i = middle + (step + 1) // 2 * (-1 if step % 2 else 1)
-        if a_lo <= i < a_hi:
-            j = bisect_left(b, a[i], b_lo, b_hi)
-            if j < b_hi and b[j] == a[i]:
-                return i, j
-    return None
+def cut_words(text: str) -> list[str]:
+    """A space and the text, cut where no token of either tokenizer crosses; every word begins with its space."""
+    return WORD_CUT.split(" " + text) if WIDE_GAP.search(text) or text[0].isspace() else [" " + w for w in text.split(" ")]
 
 
-def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """One past the last token of each group, in both; ``a`` and ``b`` are the rising ends of tokens of one text.
+def aligned(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``a`` and ``b``, rising ends of two kinds of tokens, hold the same numbers: one past each such token, in both.
 
-    Both end at the text's end, which closes the last group.
+    All intervals of one depth are divided at once. Each looks for a common
+    end from its middle outwards, bisecting ``b``; one that has none stays whole.
     """
-    cuts, open_ = [], [(0, len(a) - 1, 0, len(b) - 1)] if a else []
-    while open_:
-        a_lo, a_hi, b_lo, b_hi = open_.pop()
-        found = middle_cut(a, b, a_lo, a_hi, b_lo, b_hi)
-        if found:
-            i, j = found
-            cuts.append((i + 1, j + 1))
-            open_ += [x for x in ((a_lo, i, b_lo, j), (i + 1, a_hi, j + 1, b_hi)) if x[0] < x[1] and x[2] < x[3]]
-    return sorted(cuts) + ([(len(a), len(b))] if a else [])
+    cuts, low, high = [np.empty(0, np.int64)], np.zeros(min(1, len(a)), np.int64), np.full(min(1, len(a)), len(a))
+    while len(low):
+        middle, found, step = (low + high) // 2, np.full(len(low), -1), 0
+        left = np.arange(len(low))
+        while len(left):
+            i = middle[left] + (step + 1) // 2 * (-1 if step % 2 else 1)
+            inside = (i >= low[left]) & (i < high[left])
+            ends = a[np.where(inside, i, low[left])]
+            hit = inside & (b[np.minimum(np.searchsorted(b, ends), len(b) - 1)] == ends)
+            found[left[hit]] = i[hit]
+            step += 1
+            left = left[~hit & (step <= high[left] - low[left])]
+        low, high, found = (x[found >= 0] for x in (low, high, found))
+        cuts.append(found)
+        low, high = np.concatenate([low, found + 1]), np.concatenate([found, high])
+        low, high = low[low < high], high[low < high]
+    cut = np.sort(np.concatenate(cuts))
+    return cut + 1, np.searchsorted(b, a[cut]) + 1
 
 
 @cache
@@ -88,47 +88,58 @@ class Aligner:
         self.a_bytes = [special[i] if i in special else bytes(of[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(i)]]
-        self.a_texts, self.b_texts = ([str(i) for i in range(len(x))] for x in (self.a_bytes, self.b_bytes))
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.words: list[tuple] = []  # tokens of A, of B, groups and their text; the links' ids; None if bytes are lost
-
-    def _add(self, words: list[str]) -> None:
-        """Align words not met before."""
-        a_texts, b_texts, a_bytes, b_bytes = self.a_texts, self.b_texts, self.a_bytes, self.b_bytes
-        # The model puts a space before a text. Words without one follow a line end, which is no part of any piece.
-        own = [w[1:] if w[0] == " " else "\n" + w for w in words]
-        for word, coded, b in zip(words, self.a.encode_batch_fast(words, add_special_tokens=False), self.b.encode(own, num_threads=1)):
-            a, b = coded.ids, b if word[0] == " " else b[2:]
-            self.known[word] = len(self.words)
-            a_parts, b_parts, raw = [a_bytes[i] for i in a], [b_bytes[i] for i in b], word.encode()
-            if b"".join(a_parts) != raw or b"".join(b_parts) != raw:
-                self.words.append(None)
-                continue
-            i = j = 0
-            groups, links = [], array("I")
-            for k, m in aligned(list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))):
-                groups.append(",".join([a_texts[x] for x in a[i:k]]) + "|" + ",".join([b_texts[x] for x in b[j:m]]))
-                links.append(a[k - 1])
-                links.append(b[m - 1])
-                i, j = k, m
-            self.words.append((len(a), len(b), len(groups), ";".join(groups), links.tobytes()))
-
-    def align(self, texts: list[str | None]):
-        """For each text: tokens of A, of B, groups, their text, the links' ids; nothing where bytes are lost."""
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        cut = [WORD_CUT.split(" " + text) if text else [] for text in texts]
-        self._add(list({w for words in cut for w in words if w not in self.known}))
-        for words in cut:
-            found = [self.words[self.known[w]] for w in words]
-            if not found or None in found:
-                yield 0, 0, 0, "", b""
-            else:
-                a, b, n, groups, links = zip(*found)
-                yield sum(a), sum(b), sum(n), ";".join(groups), b"".join(links)
+        self.lengths = [np.array([len(x) for x in of]) for of in (self.a_bytes, self.b_bytes)]
+        self.texts = [pa.array([str(i) for i in range(len(of))]) for of in (self.a_bytes, self.b_bytes)]
+
+    def _ids(self, words: list[str]) -> list[list[list[int]]]:
+        """Ids of A and of B for each word."""
+        a = [x.ids for lo in range(0, len(words), 1 << 14) for x in self.a.encode_batch_fast(words[lo:lo + (1 << 14)], add_special_tokens=False)]
+        return [a, self.b.encode([w[1:] for w in words], num_threads=1)]  # the model puts a space before a text
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """For all texts: how many tokens of A, of B, groups, the groups' text, the links' ids; nothing where bytes are lost."""
+        cut = [cut_words(text) if text else [] for text in texts]
+        coded = pa.array([w for words in cut for w in words], pa.string()).dictionary_encode()
+        words, at = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        ids = self._ids(words)
+        whole = np.array([b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == w.encode()
+                          for w, a, b in zip(words, *ids)], bool)
+        # Texts with a word that isn't whole have no tokens.
+        counts = np.fromiter(map(len, cut), np.int64, len(cut))
+        lost = _sums(~whole[at], counts) > 0
+        at, counts = at[np.repeat(~lost, counts)], np.where(lost, 0, counts)
+        at = (np.cumsum(whole) - 1)[at]
+        if not len(at):
+            return [*[pa.array(np.zeros(len(texts), np.int64))] * 3, pa.array([""] * len(texts)), pa.array([b""] * len(texts))]
+
+        # All words form one long text, in which every word's end is a cut.
+        per_word = [np.array([len(x) for x, ok in zip(some, whole) if ok]) for some in ids]
+        flat = [np.fromiter((i for x, ok in zip(some, whole) if ok for i in x), np.int64) for some in ids]
+        cuts = aligned(*(np.cumsum(length[i]) for length, i in zip(self.lengths, flat)))
+        groups = pc.binary_join_element_wise(*(_joined(text.take(pa.array(i)), np.diff(c, prepend=0), ",")
+                                               for text, i, c in zip(self.texts, flat, cuts)), pa.scalar("|", pa.large_string()))
+        n_groups = np.diff(np.searchsorted(cuts[0], np.cumsum(per_word[0])) + 1, prepend=0)
+        links = np.stack([i[c - 1] for i, c in zip(flat, cuts)], axis=1).astype(np.uint32)
+        first, n = (np.cumsum(n_groups) - n_groups)[at], n_groups[at]
+        links = links[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        per_text = _sums(n, counts)
+        linked = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [
+            None, pa.py_buffer(8 * np.concatenate([np.zeros(1, np.int64), np.cumsum(per_text)])), pa.py_buffer(links.tobytes())])
+        return [*(pa.array(_sums(x[at], counts)) for x in per_word), pa.array(per_text),
+                _joined(_joined(groups, n_groups, ";").take(pa.array(at)), counts, ";"), linked.cast(pa.binary())]
+
+
+def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of runs of so many values."""
+    total = np.concatenate([np.zeros(1, np.int64), np.cumsum(values, dtype=np.int64)])
+    ends = np.cumsum(counts)
+    return total[ends] - total[ends - counts]
+
+
+def _joined(texts: pa.Array, counts: np.ndarray, between: str) -> pa.Array:
+    """Runs of so many texts, each joined into one."""
+    ends = pa.array(np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(ends, texts.cast(pa.large_string())), pa.scalar(between, pa.large_string()))
 
 
 def align_documents(docs: DataFrame, byte_level: str, pieces: str, row_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -144,12 +155,11 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, row_id: str =
         cache = worker_cache()
         if (byte_level, pieces) not in cache:
             cache[byte_level, pieces] = Aligner(byte_level, pieces)
-        for part in in_slices(batches, "text"):
-            rows = [(a, b, n, hashlib.sha256(groups.encode()).hexdigest() if groups else "", links)
-                    for a, b, n, groups, links in cache[byte_level, pieces].align(part.column("text").to_pylist())]
+        for part in in_slices(batches, "text", SLICE_BYTES):
+            *sizes, groups, links = cache[byte_level, pieces].align(part.column("text").to_pylist())
+            digests = pa.array([hashlib.sha256(x.encode()).hexdigest() if x else "" for x in groups.to_pylist()])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *(pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(),) * 3 + (pa.string(), pa.binary())))],
-                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+                [part.column("doc_id"), *sizes, digests, links], ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     return docs.select(F.col(row_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         align, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary")
