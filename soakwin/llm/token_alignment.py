@@ -27,7 +27,7 @@ from soakwin.llm.common import documents, in_slices, worker_cache, written
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-SLICE_BYTES = 6 << 20  # of text aligned at once; a distinct word is looked at once in each slice
+SLICE_BYTES = 3 << 20  # of text aligned at once; a distinct word is looked at once in each slice
 
 WIDE_GAP = re.compile(r" (?:\s|$)")
 # Before a space that neither follows a space nor precedes white space.
