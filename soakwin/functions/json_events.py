@@ -16,11 +16,15 @@ text must also parse as the member of an object.
 
 The work is split into successive projections. Catalyst keeps a parsed
 variant as its own column instead of inlining (and re-parsing) it in every
-branch of the verdict expression.
+branch of the verdict expression. The last stage unpacks a one-element array:
+Catalyst moves no filter on the verdict below it, where it would have to parse
+again.
 """
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +47,9 @@ REJECT_REASONS = [
 _WS = "[ \\t\\r\\n]"
 _TMP = "__dec_"
 
+# Topics are decoded by several threads of one session, whose settings they share.
+_session_settings = Lock()
+
 
 def payload_text(value: Column) -> Column:
     """The payload bytes as UTF-8 text; null when null or not valid UTF-8."""
@@ -62,14 +69,15 @@ def _parse_stage(df: DataFrame, text: Column) -> DataFrame:
     """
     spark = df.sparkSession
     key = "spark.sql.variant.allowDuplicateKeys"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "true")
-    try:
-        parsed = df.select("*", text.alias(f"{_TMP}text")).selectExpr(
-            "*", f"try_parse_json(concat('[', {_TMP}text, ']')) AS {_TMP}w",
-            f"(instr({_TMP}text, ']') = 0 OR try_parse_json(concat('{{\"v\":', {_TMP}text, '}}')) IS NOT NULL) AS {_TMP}single")
-    finally:
-        spark.conf.set(key, previous)
+    with _session_settings:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "true")
+        try:
+            parsed = df.select("*", text.alias(f"{_TMP}text")).selectExpr(
+                "*", f"try_parse_json(concat('[', {_TMP}text, ']')) AS {_TMP}w",
+                f"(instr({_TMP}text, ']') = 0 OR try_parse_json(concat('{{\"v\":', {_TMP}text, '}}')) IS NOT NULL) AS {_TMP}single")
+        finally:
+            spark.conf.set(key, previous)
     return parsed.selectExpr(
         "*",
         f"({_TMP}w IS NOT NULL AND {_TMP}single AND try_variant_get({_TMP}w, '$[1]', 'variant') IS NULL"
@@ -79,8 +87,10 @@ def _parse_stage(df: DataFrame, text: Column) -> DataFrame:
     ).drop(f"{_TMP}w")
 
 
-def _drop_tmp(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(_TMP)])
+def _with_verdict(df: DataFrame, columns: list[str], **verdict: str) -> DataFrame:
+    """``columns`` of ``df`` and the verdict's, given as SQL, which is worked out here once."""
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in verdict.items())
+    return df.selectExpr(*(f"`{c}`" for c in columns), f"inline(array(named_struct({fields})))")
 
 
 def _twice(text: str, name: str) -> str:
@@ -122,13 +132,12 @@ def with_strict_decode(df: DataFrame, text: Column) -> DataFrame:
         WHEN {t}nt > 1 OR {t}tt <> 'BIGINT' THEN 'bad_time'
         WHEN {t}uv IS NULL THEN 'missing_user_id'
         WHEN {t}nu > 1 OR {t}ut <> 'BIGINT' THEN 'bad_user_id'
-    END AS reason"""
-    out = staged.selectExpr("*", reason).selectExpr(
-        "*",
-        f"CASE WHEN {t}text IS NOT NULL AND reason IS NULL THEN variant_get({t}uv, '$', 'bigint') END AS user_id",
-        f"CASE WHEN {t}text IS NOT NULL AND reason IS NULL THEN variant_get({t}tv, '$', 'bigint') END AS time_ms",
-    )
-    return _drop_tmp(out)
+    END AS {t}reason"""
+    valid = f"{t}text IS NOT NULL AND {t}reason IS NULL"
+    return _with_verdict(
+        staged.selectExpr("*", reason), df.columns, reason=f"{t}reason",
+        user_id=f"CASE WHEN {valid} THEN variant_get({t}uv, '$', 'bigint') END",
+        time_ms=f"CASE WHEN {valid} THEN variant_get({t}tv, '$', 'bigint') END")
 
 
 def _lenient_member_sql(member: str, kind: str) -> str:
@@ -160,13 +169,10 @@ def with_lenient_decode(df: DataFrame, line: Column) -> DataFrame:
         f"{_lenient_member_sql(t + 'uv', t + 'ut')} AS {t}user",
     ).selectExpr(
         "*",
-        f"coalesce({t}json AND {t}brace AND {t}time IS NOT NULL AND {t}user IS NOT NULL, false) AS valid",
-    ).selectExpr(
-        "*",
-        f"CASE WHEN valid THEN {t}user END AS user_id",
-        f"CASE WHEN valid THEN {t}time END AS time_ms",
+        f"coalesce({t}json AND {t}brace AND {t}time IS NOT NULL AND {t}user IS NOT NULL, false) AS {t}valid",
     )
-    return _drop_tmp(staged)
+    return _with_verdict(staged, df.columns, valid=f"{t}valid", user_id=f"CASE WHEN {t}valid THEN {t}user END",
+                         time_ms=f"CASE WHEN {t}valid THEN {t}time END")
 
 
 def event_payload(user_id: Column, time_ms: Column) -> Column:
