@@ -21,6 +21,11 @@ CELLS = 256  # candidate keys per boundary and round
 FIRST = -(1 << 63)  # the smallest long
 
 
+def number(n: int) -> Column:
+    """A literal that may lie one beyond the largest long."""
+    return F.lit(str(n)).cast("decimal(20,0)")
+
+
 def interval(bounds: list[Column], first: int = 0) -> Column:
     """How many of the bounds a row reaches, by binary search; each says whether a row comes before it."""
     if not bounds:
@@ -53,7 +58,7 @@ def boundaries(rows: DataFrame, column: str, goals: list[float], slack: float) -
         open_spans = sorted(spans)
         steps = [-(-(hi - lo) // CELLS) for lo, hi in open_spans]
         value = F.col(column)
-        pick = lambda numbers: F.get(F.array(*(F.lit(n).cast("decimal(20,0)") for n in numbers)), F.col("span"))
+        pick = lambda numbers: F.get(F.array(*map(number, numbers)), F.col("span"))
         cell = F.floor((value.cast("decimal(20,0)") - pick([lo for lo, _ in open_spans])) / pick(steps)).cast("int")
         inside = rows.withColumn("span", interval([value < lo for lo, _ in open_spans]) - 1).where(
             (F.col("span") >= 0) & (value.cast("decimal(20,0)") < pick([hi for _, hi in open_spans])))
@@ -79,7 +84,7 @@ def splitters(rows: DataFrame, n_shards: int, tolerance: float = TOLERANCE) -> l
             # One key holds the goal: the last one below the boundary, or the boundary's own.
             within.setdefault(key - (below > goal), []).append(goal)
     for key, inner in within.items():
-        before = rows.where(F.col("key") < key).agg(F.sum("size")).first()[0] or 0
+        before = rows.where(F.col("key") < number(key)).agg(F.sum("size")).first()[0] or 0
         found = boundaries(rows.where(F.col("key") == key), "tie", [g - before for g in inner], slack)
         cuts += [(key + (tie >= -FIRST), FIRST if tie >= -FIRST else tie) for tie, _, _ in found]
     return sorted(cuts)
@@ -88,8 +93,8 @@ def splitters(rows: DataFrame, n_shards: int, tolerance: float = TOLERANCE) -> l
 def before(cut: tuple[int, int]) -> Column:
     """Whether a row's (key, tie) comes before the cut."""
     key, tie = cut
-    less = F.col("key") < key
-    return less if tie == FIRST else less | ((F.col("key") == key) & (F.col("tie") < tie))
+    less = F.col("key") < number(key)
+    return less if tie == FIRST else less | ((F.col("key") == number(key)) & (F.col("tie") < tie))
 
 
 def into_shards(rows: DataFrame, n_shards: int, tolerance: float = TOLERANCE) -> DataFrame:

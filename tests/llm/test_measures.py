@@ -146,6 +146,18 @@ def test_shards(docs, rows, n_shards):
         assert abs(below - total * (s + 1) / n_shards) <= max(size.values()) / 2 + 0.001 * total / n_shards
 
 
+def test_shards_of_extreme_missing_and_repeated_ids(spark):
+    ids = [None, None, -(1 << 63), (1 << 63) - 1, (1 << 63) - 1, 5, 5, 5]
+    frame = spark.createDataFrame([(i, f"text {n}") for n, i in enumerate(ids)], "doc_id long, text string")
+    for n_shards in (1, 3, 8):
+        got = sharding.into_shards(sharding.keyed(frame), n_shards).collect()
+        assert len(got) == len(ids)
+        for shard in {r.shard for r in got}:
+            assert sorted(r.slot for r in got if r.shard == shard) == list(range(sum(r.shard == shard for r in got)))
+        ordered = [r.doc_id for r in sorted(got, key=lambda r: (r.shard, r.slot)) if r.doc_id is not None]
+        assert ordered == sorted(ordered)
+
+
 def test_shards_cut_a_key_that_holds_most_rows(spark, no_docs):
     made = [(7 if i % 3 else i, i * 7919 % 1000 - 500, 10) for i in range(900)] + [(-(1 << 63), 1, 10), ((1 << 63) - 2, 1, 10)]
     frame = spark.createDataFrame(made, "key long, tie long, size long")
