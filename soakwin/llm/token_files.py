@@ -23,7 +23,7 @@ from soakwin.session import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 BLOCK_TOKENS = 1 << 20
-BLOCK = "shard int, block int, doc_ids binary, lengths binary, control binary, data binary"
+BLOCK = "shard int, block int, doc_ids array<bigint>, lengths binary, control binary, data binary"
 
 # For every control byte the bytes taken by its four ranks.
 WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -102,10 +102,10 @@ def write_token_files(tokens: DataFrame, path: str, kind: str = "<u4") -> None:
         def made():
             flat = np.frombuffer(b"".join(ids for _, ids in held), kind)
             control, data = pack(table[flat])
-            known = np.array([-1 if d is None else d for d, _ in held], "<i8")
             return pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([block], pa.int32())] + [pa.array([x], pa.binary()) for x in (
-                    known.tobytes(), np.array([len(ids) // width for _, ids in held], "<u4").tobytes(), control, data)],
+                [pa.array([shard], pa.int32()), pa.array([block], pa.int32()), pa.array([[d for d, _ in held]], pa.list_(pa.int64()))]
+                + [pa.array([x], pa.binary()) for x in (
+                    np.array([len(ids) // width for _, ids in held], "<u4").tobytes(), control, data)],
                 ["shard", "block", "doc_ids", "lengths", "control", "data"])
 
         for batch in batches:
@@ -135,7 +135,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(lengths)
                 flat = ids[unpack(row["control"], row["data"], int(ends[-1]))].tobytes()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(row["before"] + ends - lengths),
+                    pa.array(row["doc_ids"], pa.int64()), pa.array(row["before"] + ends - lengths),
                     pa.array([flat[4 * (e - n):4 * e] for e, n in zip(ends, lengths)], pa.binary())], ["doc_id", "start", "ids"])
 
     blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
