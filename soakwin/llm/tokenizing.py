@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ import pyarrow.compute as pc
 from soakwin.llm.common import worker_cache
 
 END_ID = 2
-CACHED_WORDS = 1_000_000
-SLICE_BYTES = 6 << 20  # of text encoded at once; a distinct word is looked up once in each slice
+CACHED_WORDS = 400_000
+SLICE_BYTES = 4 << 20  # of text encoded at once; a distinct word is looked up once in each slice
 
 # White space, a space, then white space or the end: here a tokenizer that puts
 # a space before its word looks past that space, so such texts aren't cut.
@@ -25,9 +26,11 @@ class Encoder:
     """Encodes Arrow arrays of texts with a tokenizer file of the tokenizers library.
 
     Tokens never cross from one word to the next, so texts are cut at spaces
-    and each distinct piece is encoded once and remembered. ``spaced`` says
+    and each distinct piece is encoded once for many texts. The first
+    ``CACHED_WORDS`` pieces are remembered for good. ``spaced`` says
     that a word's token begins with the space before it; otherwise white space
-    leaves no token. The ids are those of encoding each text as a whole.
+    leaves no token. The ids are those of encoding each text as a whole, in
+    which the names of special tokens stand for these.
     """
 
     def __init__(self, path: str, spaced: bool):
@@ -35,14 +38,12 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.spaced = Tokenizer.from_file(path), spaced
-        self.tokenizer.encode_special_tokens = True
-        self.forget()
-
-    def forget(self) -> None:
-        # Arrow keeps a million words in a tenth of the memory that Python strings in a dictionary take.
-        self.known = pa.array([], pa.string())
+        # A text that names a special token isn't cut.
+        self.special = "(?i)" + "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.known: dict[str, int] = {}
         self.ids, self.used = np.empty(1 << 20, np.uint32), 0
-        self.starts, self.lengths = np.empty(1 << 18, np.int32), np.empty(1 << 18, np.int32)
+        self.starts, self.lengths, self.pieces = np.empty(1 << 18, np.int32), np.empty(1 << 18, np.int32), 0
+        self.remembered = 0, 0  # ids and pieces
 
     def _encode(self, texts: list[str]) -> list[array]:
         """Ids of each text, some at a time: the library's own results are large."""
@@ -52,13 +53,14 @@ class Encoder:
     def _indexed(self, words: pa.Array) -> np.ndarray:
         """Where each word stands in the tables, encoding those not met before."""
         coded = words.dictionary_encode()
-        places = pc.fill_null(pc.index_in(coded.dictionary, value_set=self.known), -1).to_numpy().copy()
+        words = coded.dictionary.to_pylist()
+        places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(places < 0)
         if len(missing):
-            new = coded.dictionary.take(pa.array(missing))
-            found = self._encode(new.to_pylist())
+            new = [words[i] for i in missing.tolist()]
+            found = self._encode(new)
             lengths = np.fromiter(map(len, found), np.int32, len(new))
-            at, n = len(self.known), int(lengths.sum())
+            at, n = self.pieces, int(lengths.sum())
             while self.used + n > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
             while at + len(new) > len(self.starts):
@@ -66,8 +68,10 @@ class Encoder:
             self.ids[self.used:self.used + n] = np.fromiter(chain.from_iterable(found), np.uint32, n)
             self.starts[at:at + len(new)] = self.used + np.cumsum(lengths) - lengths
             self.lengths[at:at + len(new)] = lengths
-            self.used += n
-            self.known = pa.concat_arrays([self.known, new])
+            self.used, self.pieces = self.used + n, at + len(new)
+            if len(self.known) < CACHED_WORDS:
+                self.known.update(zip(new, range(at, self.pieces)))
+                self.remembered = self.used, self.pieces
             places[missing] = np.arange(at, at + len(new))
         return places[coded.indices.to_numpy(zero_copy_only=False)]
 
@@ -83,24 +87,24 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each closed by the end id, and how many each text has."""
-        if len(self.known) > CACHED_WORDS:
-            self.forget()
+        self.used, self.pieces = self.remembered
         texts = pc.fill_null(texts, "")
+        uncut = pc.match_substring_regex(texts, self.special)
+        if self.spaced:
+            uncut = pc.or_(uncut, pc.match_substring_regex(texts, WIDE_GAP))
+        cut, whole = pc.if_else(uncut, "", texts), np.flatnonzero(uncut.to_numpy(zero_copy_only=False))
         if self.spaced:
-            wide = pc.match_substring_regex(texts, WIDE_GAP)
-            cut = pc.if_else(wide, "", texts)
             pieces = pc.split_pattern(cut, " ")
             per_text = pieces.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
             words = pieces.flatten()
             first = np.zeros(len(words), bool)
             first[np.cumsum(per_text) - per_text] = True
-            whole = np.flatnonzero(wide.to_numpy(zero_copy_only=False))
             words = pc.if_else(pa.array(first), words, pc.binary_join_element_wise("", words, " "))
         else:
             # These tokenizers ignore case, so a word in two cases is one.
-            pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+            pieces = pc.ascii_split_whitespace(pc.ascii_lower(cut))
             per_text = pieces.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            words, whole = pieces.flatten(), ()
+            words = pieces.flatten()
         coded = words.dictionary_encode()
         at = self._stems_and_tails(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)].ravel()
         lengths, starts = self.lengths[at], self.starts[at]

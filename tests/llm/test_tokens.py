@@ -19,7 +19,6 @@ from soakwin.llm.tokenizing import Encoder
 
 def by_hand(path: str, text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
 
 
@@ -30,7 +29,8 @@ def crc(ids: list[int]) -> int:
 @pytest.mark.parametrize("name, spaced", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
 def test_cached_encoding_equals_whole_texts(tokenizer_dir, rows, name, spaced):
     path = os.path.join(tokenizer_dir, name)
-    texts = [r[1] for r in rows] + ["a  b", "a   b", " a", "a ", "a  ", " ", "  ", "a\n b", "a \n b", "a  \n", "\n \n", "a  b", "a  b", "a  ", "x\x1cy \x85 z", "a\t \tb"]
+    texts = [r[1] for r in rows] + ["a  b", "a   b", " a", "a ", "a  ", " ", "  ", "a\n b", "a \n b", "a  \n", "\n \n", "a  b", "a  b", "a  ", "x\x1cy \x85 z", "a\t \tb",
+                                     "a <|endoftext|> b", "x<|endoftext|>. y", "A <|ENDOFTEXT|> <|startoftext|>b  <|endoftext|>"]
     flat, lengths = Encoder(path, spaced).encode(pa.array(texts))
     got = [x.tolist() for x in np.split(flat, np.cumsum(lengths)[:-1])]
     for text, ids in zip(texts, got):
@@ -56,7 +56,7 @@ def test_token_files(spark, saved, rows, tokenizer_dir):
 def test_token_files_of_odd_tables(spark, no_docs, tmp_path):
     tokens = spark.createDataFrame([(None, b"\x01\0\0\0"), (3, b"\x02\0\0\0"), (3, b"\x02\0\0\0")], "doc_id long, ids binary")
     token_files.write_token_files(tokens, str(tmp_path / "odd"))
-    assert sorted(r.start for r in token_files.read_token_files(spark, str(tmp_path / "odd")).collect()) == [0, 1, 2]
+    assert sorted((r.start, r.doc_id) for r in token_files.read_token_files(spark, str(tmp_path / "odd")).collect()) == [(0, None), (1, 3), (2, 3)]
     token_files.write_token_files(tokens.limit(0), str(tmp_path / "none"))
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
