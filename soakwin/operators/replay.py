@@ -65,20 +65,29 @@ def judge_events(events: DataFrame, watermarks: DataFrame, stream: list[str], ba
     )
 
 
-def closed_key_windows(judged: DataFrame, finals: DataFrame, stream: list[str],
-                       window_ms: int = WINDOW_MS) -> DataFrame:
-    """Key windows of kept events whose window ends at or before the stream's final watermark."""
+def _kept_key_windows(judged: DataFrame, finals: DataFrame, stream: list[str]) -> DataFrame:
+    """Key windows of kept events beside the stream's final watermark."""
     kept = judged.where(~F.col("late"))
     stats = kept.groupBy(*stream, "user_id", "window_start_ms").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.min("time_ms").alias("first_time_ms"),
         F.max("time_ms").alias("last_time_ms"),
     )
-    return (
-        stats.join(finals, stream)
-        .where(F.col("window_start_ms") <= F.col("final_wm") - window_ms)
-        .drop("final_wm")
-    )
+    return stats.join(finals, stream)
+
+
+def closed_key_windows(judged: DataFrame, finals: DataFrame, stream: list[str],
+                       window_ms: int = WINDOW_MS) -> DataFrame:
+    """Key windows of kept events whose window ends at or before the stream's final watermark."""
+    kept = _kept_key_windows(judged, finals, stream)
+    return kept.where(F.col("window_start_ms") <= F.col("final_wm") - window_ms).drop("final_wm")
+
+
+def open_key_windows(judged: DataFrame, finals: DataFrame, stream: list[str],
+                     window_ms: int = WINDOW_MS) -> DataFrame:
+    """Key windows of kept events that the final watermark, ``watermark_ms``, has not passed yet."""
+    kept = _kept_key_windows(judged, finals, stream)
+    return kept.where(F.col("window_start_ms") > F.col("final_wm") - window_ms).withColumnRenamed("final_wm", "watermark_ms")
 
 
 def window_totals(key_windows: DataFrame, stream: list[str], expected: DataFrame | None = None) -> DataFrame:

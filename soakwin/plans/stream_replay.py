@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from soakwin.functions.event_time import WINDOW_MS, batch_minute, minute_bucket, truncated_div
 from soakwin.functions.properties import DEFAULT_WINDOW_MS, parse_settings, settings_by_topic
-from soakwin.operators import replay
-from soakwin.operators.records import RECORD_KEY, decoded_records
+from soakwin.operators import causes, replay
+from soakwin.operators.ordered import producer_retry_duplicates
+from soakwin.operators.records import RECORD_KEY, decoded_records, lenient_strict_diff
 from soakwin.operators.settings import validate_settings
 from soakwin.session import materialize
 from soakwin.sources import sinks, tables
@@ -93,6 +94,26 @@ def soak_event_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.window_totals(_closed(r), STREAM, _expected(r))
 
 
+def failed_key_window_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key windows that fail their count check, their shortfall split among retries, late, misencoded and lost events."""
+    r = build_replay(spark, data_dir)
+    messages = tables.topic_messages(spark, data_dir)
+    failed = causes.failed_key_windows(materialize(_closed(r)), _expected(r))
+    return causes.explain_failures(failed, r.judged, producer_retry_duplicates(messages), lenient_strict_diff(messages))
+
+
+def window_state_handover(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Key windows still open after each topic's last micro-batch, with its watermark; written to ``out_path`` if given.
+
+    ``soakwin.streaming.handover`` starts a new stream from these rows.
+    """
+    r = build_replay(spark, data_dir)
+    out = replay.open_key_windows(r.judged, r.finals, STREAM)
+    if out_path is not None:
+        sinks.write_table(out, out_path)
+    return out
+
+
 def watermark_late_events(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Every event the stream drops as late, with the watermark it missed; written to ``out_path`` if given."""
     r = build_replay(spark, data_dir)
