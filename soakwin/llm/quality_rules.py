@@ -142,6 +142,7 @@ def apply_rules(docs: DataFrame, text: str = "text", host: str = "source", row_i
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures and the verdict for every document."""
+    """The measures and the verdict for every document, and what its host's repeated lines take from it."""
     return judge(documents(spark, data_dir)).select(
-        F.col("row_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+        F.col("row_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("long").alias("n_lines_removed"), "n_words_left")

@@ -32,6 +32,23 @@ def test_measures(spark, saved, rows):
     assert all(r.kept != r.base_failed for r in got)
 
 
+def test_lines_and_words_removed(spark, saved, rows):
+    key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
+    lines = lambda text: [x for x in (text or "").split("\n") if WORD.search(x)]
+    texts = {(r[3], r[1]) for r in rows if lines(r[1])}
+    of_host = Counter(host for host, _ in texts)
+    holding = Counter((host, k) for host, text in texts for k in {key(x) for x in lines(text)})
+    expected = {}
+    for doc_id, text, _, host, _ in rows:
+        gone = [x for x in lines(text) if holding[host, key(x)] > max(3, 0.05 * of_host[host])]
+        words = len(WORD.findall(text or ""))
+        left = words - sum(len(WORD.findall(x)) for x in gone)
+        expected[doc_id] = (len(gone), left, not measured(text)[-1] and left >= 0.2 * words)
+    got = quality_rules.document_quality(spark, saved).collect()
+    assert {r.doc_id: (r.n_lines_removed, r.n_words_left, r.kept) for r in got} == expected
+    assert sum(gone > 0 for gone, _, _ in expected.values()) > 5
+
+
 def test_lines_a_host_repeats(spark):
     prose = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
     menu = " ".join(f"menu{j}" for j in range(25))
