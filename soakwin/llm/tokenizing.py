@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from soakwin.llm.common import worker_cache
 
 END_ID = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 SLICE_BYTES = 4 << 20  # of text encoded at once; a distinct word is looked up once in each slice
 
 # White space, a space, then white space or the end: here a tokenizer that puts
