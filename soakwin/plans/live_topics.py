@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from soakwin.functions.event_time import WINDOW_MS, batch_minute
 from soakwin.functions.properties import DEFAULT_WINDOW_MS, parse_settings
 from soakwin.operators import ordered, replay
+from soakwin.operators.incidents import incidents
 from soakwin.operators.records import RECORD_KEY, decoded_records
+from soakwin.operators.revisions import key_window_revisions
+from soakwin.operators.watermark_policies import policy_costs, slowest_watermarks
 from soakwin.plans.stream_replay import STREAM, replay_log
-from soakwin.sources import tables
+from soakwin.session import scratch_path
+from soakwin.sources import sinks, tables
 
 
 def _in_force(submissions: DataFrame) -> DataFrame:
@@ -145,3 +149,43 @@ def window_totals_with_settings_drift(spark: SparkSession, data_dir: str) -> Dat
     return totals.join(passing, ["topic", "num_keys", "least", "most"], "left").select(
         *window, "submission_id", "num_keys", "num_keys_expected", "expected_count", "bad_key_windows",
         "keys_ok", "ok", fault.alias("fault"))
+
+
+def late_window_corrections(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Publish closed key windows, and again with their new counts when late events arrive.
+
+    The table at ``table_path``, a new one by default, keeps the latest
+    revision of each key window. Returns the publications that it didn't hold.
+    """
+    r = replay_log(tables.live_messages(spark, data_dir), DEFAULT_WINDOW_MS)
+    revisions = key_window_revisions(r.judged, r.watermarks, STREAM)
+    return sinks.publish_revisions(revisions, table_path or scratch_path(spark, "current-key-windows"))
+
+
+def watermark_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events dropped and key windows held when the watermark follows the fastest partition, and when it waits for the slowest."""
+    r = replay_log(tables.live_messages(spark, data_dir), DEFAULT_WINDOW_MS)
+    slowest = slowest_watermarks(r.decoded, r.watermarks)
+    both = r.watermarks.select(*slowest.columns, F.lit("fastest").alias("policy")).unionByName(
+        slowest.withColumn("policy", F.lit("slowest")))
+    return policy_costs(r.events, both)
+
+
+def soak_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of troubled minutes of each topic: what went wrong, and the submission in force when it began."""
+    messages = tables.live_messages(spark, data_dir)
+    r = replay_log(messages, DEFAULT_WINDOW_MS)
+    repeats = ordered.producer_retry_duplicates(messages).withColumn("repeated", F.lit(1))
+    late = r.judged.where("late").groupBy("topic", "batch").agg(F.count(F.lit(1)).alias("late_events"))
+    minutes = (
+        r.decoded.join(repeats, RECORD_KEY, "left")
+        .groupBy("topic", "batch").agg(F.count("reason").alias("rejected"), F.count("repeated").alias("repeated"))
+        .join(late, ["topic", "batch"], "left").na.fill(0, ["late_events"]).withColumnRenamed("batch", "minute")
+    )
+    found = incidents(minutes, ["rejected", "repeated", "late_events"]).withColumn(
+        "last_instant", F.expr("start_minute + INTERVAL '59.999999' SECOND"))
+    spans = _in_force(tables.live_submissions(spark, data_dir).drop("properties"))
+    since = F.expr("(unix_millis(start_minute) - unix_millis(date_trunc('minute', submitted_at))) div 60000")
+    return _with_submission(found, spans, "last_instant", "left").select(
+        "topic", "start_minute", "end_minute", "silent_minutes", "rejected", "repeated", "late_events",
+        "submission_id", "source_version", since.alias("minutes_since_submission"))
