@@ -1,10 +1,10 @@
 """The hand-built keyed window as a stateful stream: per-key bucket counts in state.
 
-Each key's state holds its open buckets (``time / 60,000`` truncated toward
-zero) and their counts. With ``w`` the soak watermark, a bucket is emitted
+Keys are dealt to shares by their hash. A share's state holds its keys' open
+buckets (``time / 60,000`` truncated toward zero) and their counts. With ``w`` the soak watermark, a bucket is emitted
 and evicted once ``bucket < trunc(w / 60,000)``. Nothing is dropped: a late
 event re-creates its bucket, which is emitted with the events that arrived
-since. Keys that receive no more events are closed by an event-time timeout
+since. Shares that receive no more events are closed by an event-time timeout
 set just before their oldest bucket closes.
 
 Spark hands the function the watermark of the batches before the current
@@ -26,57 +26,45 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from soakwin.functions.event_time import WINDOW_MS, minute_bucket
 from soakwin.session import ship_by_value
 from soakwin.streaming import event_clock
-from soakwin.streaming.event_clock import closed_at, counted, tick_closing
+from soakwin.streaming.event_clock import SHARES, closed_at, counted, held_rows, keep_rows, share_of, tick_closing
 
 OUTPUT_SCHEMA = "user_id BIGINT, bucket BIGINT, cnt BIGINT"
-STATE_SCHEMA = "buckets ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+STATE_SCHEMA = "users ARRAY<BIGINT>, buckets ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 
 
 def bucket_counter(delay_ms: int, bucket_ms: int = WINDOW_MS):
-    """The per-key state function for ``applyInPandasWithState``."""
+    """The state function of a share of the keys for ``applyInPandasWithState``."""
     first = -(delay_ms // bucket_ms)  # trunc(w / bucket_ms) before any event
+    columns = ["user_id", "bucket", "n"]
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id = int(key[0])
-        held: dict[int, int] = {}
-        if state.exists:
-            buckets, counts = state.get
-            held = {int(b): int(c) for b, c in zip(buckets, counts)}
         now = state.getCurrentWatermarkMs()
         bound = first + closed_at(now)
-        out_b, out_c = [], []
-
-        def emit() -> None:
-            for b in sorted(k for k in held if k < bound):
-                out_b.append(b)
-                out_c.append(held.pop(b))
-
+        held = held_rows(state, columns)
+        closed = [held[held["bucket"] < bound]]
+        held = held[held["bucket"] >= bound]
         if not state.hasTimedOut:
-            emit()
-            for pdf in batches:
-                for b, c in pdf.groupby("bucket")["n"].sum().items():
-                    held[int(b)] = held.get(int(b), 0) + int(c)
-        emit()
-        if held:
-            state.update((sorted(held), [held[b] for b in sorted(held)]))
-            # A timeout fires once the watermark passes it: one tick before the oldest bucket closes.
-            state.setTimeoutTimestamp(max(tick_closing(min(held) + 1 - first) - 1, now))
-        else:
-            state.remove()
-        if out_b:
-            yield pd.DataFrame({"user_id": [user_id] * len(out_b), "bucket": out_b, "cnt": out_c})
+            held = pd.concat([held, *(pdf[columns] for pdf in batches)]).groupby(columns[:2], as_index=False)["n"].sum()
+            closed.append(held[held["bucket"] < bound])
+            held = held[held["bucket"] >= bound]
+        keep_rows(state, held, 0 if held.empty else tick_closing(int(held["bucket"].min()) + 1 - first), now)
+        for rows in closed:
+            if len(rows):
+                yield rows.rename(columns={"n": "cnt"})
 
     return run
 
 
-def bucket_counter_stream(events: DataFrame, delay_ms: int, bucket_ms: int = WINDOW_MS) -> DataFrame:
+def bucket_counter_stream(events: DataFrame, delay_ms: int, bucket_ms: int = WINDOW_MS,
+                          shares: int = SHARES) -> DataFrame:
     """Emissions (user_id, bucket, cnt) of the per-key bucket counter over a streaming frame."""
     ship_by_value(event_clock)
     ship_by_value(sys.modules[__name__])
     closed = minute_bucket(F.greatest("time_ms", F.lit(0)) - delay_ms, bucket_ms) + delay_ms // bucket_ms
     buckets = events.select("user_id", minute_bucket(F.col("time_ms"), bucket_ms).alias("bucket"),
                             event_clock.clock(closed).alias("tick"))
-    return counted(buckets, "user_id", "bucket").groupBy("user_id").applyInPandasWithState(
+    counts = counted(buckets, "user_id", "bucket")
+    return counts.withColumn("share", share_of("user_id", shares)).groupBy("share").applyInPandasWithState(
         bucket_counter(delay_ms, bucket_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout,
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from soakwin.functions.event_time import truncated_div
 EXACT_WINDOWS = 2 * 10**12
 COARSE_TICK = 64
 HORIZON_MS = 45 * 10**11
+RECORDS_PER_SHARE = 2_000
+SHARES = 4_096
 
 
 def clock(closed: Column) -> Column:
@@ -43,6 +46,32 @@ def closed_at(tick: int) -> int:
     return min(ticks, EXACT_WINDOWS) + max(ticks - EXACT_WINDOWS, 0) * COARSE_TICK
 
 
+def held_rows(state, columns: list[str]) -> pd.DataFrame:
+    """The rows kept in a group's state, an array of BIGINT for each column."""
+    values = state.get if state.exists else [[] for _ in columns]
+    return pd.DataFrame({name: pd.Series(value, dtype="int64") for name, value in zip(columns, values)})
+
+
+def keep_rows(state, rows: pd.DataFrame, next_close: int, now: int) -> None:
+    """Keep ``rows`` as the group's state until the clock reaches ``next_close``; without rows, drop the state."""
+    if rows.empty:
+        state.remove()
+        return
+    state.update(tuple(rows[name].tolist() for name in rows.columns))
+    # A timeout fires once the watermark passes it.
+    state.setTimeoutTimestamp(max(next_close - 1, now))
+
+
+def shares_for(records: int) -> int:
+    """How many shares to deal the keys of about ``records`` records to."""
+    return max(records // RECORDS_PER_SHARE, 1)
+
+
+def share_of(key: str, shares: int) -> Column:
+    """The share of a key. A stateful function is called once for each share, not for each key."""
+    return F.pmod(F.xxhash64(key), F.lit(shares))
+
+
 def counted(events: DataFrame, *keys: str) -> DataFrame:
     """Rows of a stream with equal BIGINT ``keys`` merged within each Arrow batch, under the clock's watermark.
 

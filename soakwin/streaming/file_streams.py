@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from soakwin.functions.json_events import with_lenient_decode
 from soakwin.operators.generate import generate
+from soakwin.session import stream_session
 from soakwin.streaming.soak_stream import key_window_stream, use_current_watermark_for_late_rows
 
 DUMP_DELAY_MS = 60_000
+LANDED_LINES = 500_000
 LINE_SCHEMA = "file_path STRING, line_no BIGINT, line STRING"
 
 
@@ -29,27 +31,39 @@ def dump_dir_of(file_path):
     return F.regexp_extract(file_path, "^(.*)/[^/]*$", 1)
 
 
+def land_files(lines: DataFrame, files: DataFrame, folder: str) -> None:
+    """Land each dump file as a line table (file_path, line_no, line), in one pass over ``lines``.
+
+    ``files`` numbers each file_path (``file``) within its directory's ``stream``.
+    Copies of a line meet in tasks that hold a stretch of one file.
+
+    Lines are kept byte for byte. Spark's text source would read the
+    file's own bytes, but its line reader drops a byte-order mark at the
+    start of a file, and such a first line must count as invalid.
+    """
+    stretch = ["stream", "file", "stretch"]
+    (
+        lines.join(F.broadcast(files), "file_path").withColumn("stretch", F.floor(F.col("line_no") / LANDED_LINES))
+        .repartition(*stretch).dropDuplicates([*stretch, "line_no"])
+        .select("file_path", "line_no", "line", "stream", "file")
+        .write.mode("overwrite").partitionBy("stream", "file").parquet(folder)
+    )
+
+
 class DumpFileStream:
     """Counts one dump directory's files as a file stream, one file per trigger."""
 
-    def __init__(self, spark: SparkSession, land_dir: str, checkpoint: str, out_dir: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, land_dir: str, checkpoint: str, out_dir: str, lines: int):
+        self.spark = stream_session(spark, lines)
         self.land_dir = land_dir.rstrip("/")
         self.checkpoint = checkpoint
         self.out_dir = out_dir.rstrip("/")
 
-    def land_file(self, lines: DataFrame, name: str) -> None:
-        """Land one dump file as a line table (file_path, line_no, line) under the landing folder.
-
-        Lines are kept byte for byte. Spark's text source would read the
-        file's own bytes, but its line reader drops a byte-order mark at the
-        start of a file, and such a first line must count as invalid.
-        """
-        lines.select("file_path", "line_no", "line").write.mode("overwrite").parquet(f"{self.land_dir}/{name}")
-
-    def trigger(self) -> None:
+    def read(self, number: int) -> None:
+        """Count the dump file that landed under ``number``, unless it has been read."""
         use_current_watermark_for_late_rows(self.spark)
-        lines = self.spark.readStream.schema(LINE_SCHEMA).parquet(f"{self.land_dir}/*")
+        # A pattern, since a restarted stream may also look at the file before, outside a plain path.
+        lines = self.spark.readStream.schema(LINE_SCHEMA).parquet(f"{self.land_dir}/file={{{number}}}")
         events = with_lenient_decode(lines, F.col("line")).where("valid").select("user_id", "time_ms")
         query = (
             key_window_stream(events, DUMP_DELAY_MS)

@@ -1,10 +1,10 @@
 """Run the streaming soak counter over a landed topic, one minute of records per micro-batch.
 
 A landed topic table is replayed the way its consumer read it: each record
-once, minute by minute of record timestamp. Each minute lands in a folder of
-its own, and the stream is triggered with ``availableNow``
-from its checkpoint, so every minute becomes one micro-batch and every
-trigger is a restart from the checkpoint. Against a live broker the same job reads the
+once, minute by minute of record timestamp. One pass over the table lands each
+minute in a folder of its own. The stream is given one folder after another and
+triggered with ``availableNow`` from its checkpoint, so every minute becomes one
+micro-batch and every trigger is a restart from the checkpoint. Against a live broker the same job reads the
 topic with ``soakwin.sources.kafka.topic_stream`` instead.
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,8 @@ from soakwin.functions.event_time import batch_minute
 from soakwin.functions.json_events import payload_text, with_strict_decode
 from soakwin.functions.properties import DEFAULT_WINDOW_MS, settings_by_topic
 from soakwin.operators.records import RECORD_KEY
-from soakwin.session import is_written, scratch_path
+from soakwin.session import is_written, scratch_path, stream_session
+from soakwin.streaming.event_clock import shares_for
 from soakwin.streaming.soak_stream import SoakSink, key_window_stream, use_current_watermark_for_late_rows
 
 # The Kafka source's record layout, declared for file-based replays.
@@ -60,11 +63,12 @@ def decoded_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 TOPICS_AT_ONCE = 8
+LANDED_OFFSETS = 500_000
 
 
 @dataclass
 class TopicRun:
-    """One topic's stream: its settings and folders."""
+    """One topic's stream: its session, settings and folders."""
 
     topic: str
     delay_ms: int
@@ -73,7 +77,9 @@ class TopicRun:
     stream_id: int
     land_dir: str
     checkpoint: str
+    session: SparkSession
     minutes: list = field(default_factory=list)
+    records: int = 0
 
 
 class TopicReplay:
@@ -87,13 +93,17 @@ class TopicReplay:
         self.out_dir = out_dir.rstrip("/")
         self.work_dir = (work_dir or scratch_path(spark, "topic-replay")).rstrip("/")
         self.messages = messages
+        self._landing = Lock()
         settings = {r["topic"]: r for r in settings_by_topic(runs).collect()}
         # The replay's schedule: one row per topic and minute of record
         # timestamp, a small table however large the log is.
         minutes = (
             messages.select("topic", F.unix_millis(batch_minute(F.col("timestamp"))).alias("batch_ms"))
-            .distinct().orderBy("topic", "batch_ms").collect()
+            .groupBy("topic", "batch_ms").count().orderBy("topic", "batch_ms").collect()
         )
+        records: dict[str, int] = {}
+        for row in minutes:
+            records[row["topic"]] = records.get(row["topic"], 0) + row["count"]
         self.topics: dict[str, TopicRun] = {}
         for row in minutes:
             topic = row["topic"]
@@ -105,40 +115,47 @@ class TopicReplay:
                     expected_count=s["expected_count"] if s is not None else None,
                     num_keys_expected=s["num_keys_expected"] if s is not None else None,
                     stream_id=len(self.topics),
-                    land_dir=f"{self.work_dir}/landing/{len(self.topics)}",
+                    land_dir=f"{self.work_dir}/landing/stream={len(self.topics)}",
                     checkpoint=f"{self.work_dir}/checkpoints/{len(self.topics)}",
+                    session=stream_session(spark, records[topic]),
+                    records=records[topic],
                 )
             self.topics[topic].minutes.append(row["batch_ms"])
 
-    def land(self, run: TopicRun, minute_ms: int) -> None:
-        """Write one minute of the topic's records, each record once, to the minute's landing folder.
+    def land(self, run: TopicRun, minute_ms: int) -> DataFrame:
+        """One minute of the topic's records, each record once, as a stream that ends with them.
 
-        A minute that has landed is left alone, and one whose write was cut
+        The first call lands the minutes of all topics. A landing that was cut
         short is written anew, so a repeated attempt adds no record.
-        The topic and timestamp-range filter reaches the Parquet scan, so row
-        groups outside the minute are skipped by their statistics.
         """
-        folder = f"{run.land_dir}/{minute_ms}"
-        if is_written(self.spark, folder):
-            return
-        start = F.timestamp_millis(F.lit(minute_ms))
-        end = F.timestamp_millis(F.lit(minute_ms + 60_000))
+        folder = f"{self.work_dir}/landing"
+        with self._landing:
+            if not is_written(self.spark, folder):
+                self._land_all(folder)
+        # A pattern, since a restarted stream may also look at files of the minute before, outside a plain path.
+        return run.session.readStream.schema(TOPIC_SCHEMA).parquet(f"{run.land_dir}/batch_ms={{{minute_ms}}}")
+
+    def _land_all(self, folder: str) -> None:
+        """Write every record once, below its topic's stream and its minute.
+
+        Copies meet in tasks that hold a stretch of one partition's offsets in
+        one minute, so a minute has few files and no task gets a whole topic.
+        """
+        streams = self.spark.createDataFrame([(r.topic, r.stream_id) for r in self.topics.values()], "topic STRING, stream INT")
+        stretch = ["stream", "batch_ms", "partition", "stretch"]
         (
-            self.messages
-            .where((F.col("topic") == run.topic) & (F.col("timestamp") >= start) & (F.col("timestamp") < end))
-            .dropDuplicates(RECORD_KEY)
-            .select(*[f.name for f in TOPIC_SCHEMA.fields])
-            .write.mode("overwrite").parquet(folder)
+            self.messages.join(F.broadcast(streams), "topic")
+            .withColumn("batch_ms", F.unix_millis(batch_minute(F.col("timestamp"))))
+            .withColumn("stretch", F.floor(F.col("offset") / LANDED_OFFSETS))
+            .repartition(*stretch).dropDuplicates([*stretch, "offset"])
+            .select(*[f.name for f in TOPIC_SCHEMA.fields], "stream", "batch_ms")
+            .write.mode("overwrite").partitionBy("stream", "batch_ms").parquet(folder)
         )
 
-    def landed(self, run: TopicRun) -> DataFrame:
-        """The topic's landed minutes as a stream."""
-        return self.spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{run.land_dir}/*")
-
-    def trigger(self, run: TopicRun) -> None:
-        """Start the topic's soak stream from its checkpoint and process everything landed."""
-        use_current_watermark_for_late_rows(self.spark)
-        events, bad = decoded_events(self.landed(run))
+    def trigger(self, run: TopicRun, records: DataFrame) -> list:
+        """Start the topic's soak stream from its checkpoint, process what is new in ``records`` and return the progress reports."""
+        use_current_watermark_for_late_rows(run.session)
+        events, bad = decoded_events(records)
         quarantine = (
             bad.writeStream.outputMode("append").format("parquet")
             .option("path", f"{self.out_dir}/quarantine/stream={run.stream_id}")
@@ -161,12 +178,11 @@ class TopicReplay:
         )
         query.awaitTermination()
         quarantine.awaitTermination()
-        self.last_progress = query.recentProgress
+        return query.recentProgress
 
-    def feed(self, run: TopicRun, minute_ms: int) -> None:
-        """Land one minute and let the stream process it as one micro-batch."""
-        self.land(run, minute_ms)
-        self.trigger(run)
+    def feed(self, run: TopicRun, minute_ms: int) -> list:
+        """Let the stream process one minute as one micro-batch; returns its progress reports."""
+        return self.trigger(run, self.land(run, minute_ms))
 
     def run(self, before_minute_ms: int | None = None, from_minute_ms: int | None = None) -> None:
         """Feed every topic's minutes in ``[from_minute_ms, before_minute_ms)`` one trigger each."""
@@ -180,10 +196,10 @@ class TopicReplay:
 
         self.each_topic(feed_all)
 
-    def each_topic(self, work: Callable[[TopicRun], None]) -> None:
-        """Do ``work`` for every topic, several topics at the same time."""
+    def each_topic(self, work: Callable[[TopicRun], Any]) -> list:
+        """Do ``work`` for every topic, several topics at the same time; returns what it returned."""
         with ThreadPoolExecutor(TOPICS_AT_ONCE) as pool:
-            list(pool.map(work, self.topics.values()))
+            return list(pool.map(work, self.topics.values()))
 
     def _read(self, table: str, schema: str) -> DataFrame:
         reader = self.spark.read.format(self.fmt).schema(schema + ", stream INT, epoch BIGINT")
@@ -218,10 +234,9 @@ def bucket_counter_run(replay: "TopicReplay", out_dir: str) -> dict:
     def feed_all(run: TopicRun) -> None:
         checkpoint = f"{replay.work_dir}/bucket-checkpoints/{run.stream_id}"
         for minute in run.minutes:
-            replay.land(run, minute)
-            events, _ = decoded_events(replay.landed(run))
+            events, _ = decoded_events(replay.land(run, minute))
             query = (
-                bucket_counter_stream(events, run.delay_ms)
+                bucket_counter_stream(events, run.delay_ms, shares=shares_for(run.records))
                 .writeStream.outputMode("append").format("parquet")
                 .option("path", outputs[run.topic]).option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start()
@@ -245,10 +260,9 @@ def overflow_alert_run(replay: "TopicReplay", out_dir: str, max_count: int = 4)
     def feed_all(run: TopicRun) -> None:
         checkpoint = f"{replay.work_dir}/alert-checkpoints/{run.stream_id}"
         for minute in run.minutes:
-            replay.land(run, minute)
-            events, _ = decoded_events(replay.landed(run))
+            events, _ = decoded_events(replay.land(run, minute))
             query = (
-                overflow_alert_stream(events, run.delay_ms, max_count)
+                overflow_alert_stream(events, run.delay_ms, max_count, shares=shares_for(run.records))
                 .writeStream.outputMode("append").format("parquet")
                 .option("path", outputs[run.topic]).option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start()
