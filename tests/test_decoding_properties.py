@@ -67,9 +67,9 @@ def reference_reason(text: str):
     return None
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture,
-                                                                 HealthCheck.too_slow])
-@given(st.lists(payload(), min_size=150, max_size=150))
+@settings(max_examples=16, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture,
+                                                                  HealthCheck.too_slow])
+@given(st.lists(payload(), min_size=75, max_size=75))
 def test_strict_decoding_matches_reference(spark, texts):
     df = spark.createDataFrame([(i, t.encode("utf-8")) for i, t in enumerate(texts)], "i INT, value BINARY")
     dec = with_strict_decode(df.select("i", payload_text(F.col("value")).alias("t")), F.col("t"))
