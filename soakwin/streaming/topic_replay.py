@@ -27,7 +27,8 @@ from soakwin.functions.properties import DEFAULT_WINDOW_MS, settings_by_topic
 from soakwin.operators.records import RECORD_KEY
 from soakwin.session import is_written, scratch_path, stream_session
 from soakwin.streaming.event_clock import shares_for
-from soakwin.streaming.soak_stream import SoakSink, key_window_stream, use_current_watermark_for_late_rows
+from soakwin.streaming.soak_stream import (SoakSink, key_window_stream, leave_closed_windows_to_next_batch,
+                                           use_current_watermark_for_late_rows)
 
 # The Kafka source's record layout, declared for file-based replays.
 TOPIC_SCHEMA = StructType([
@@ -180,21 +181,25 @@ class TopicReplay:
         quarantine.awaitTermination()
         return query.recentProgress
 
-    def feed(self, run: TopicRun, minute_ms: int) -> list:
-        """Let the stream process one minute as one micro-batch; returns its progress reports."""
+    def feed(self, run: TopicRun, minute_ms: int, more_to_come: bool = False) -> list:
+        """Let the stream process one minute as one micro-batch; returns its progress reports.
+
+        With ``more_to_come``, the next minute's batch emits the windows that this one closes.
+        """
+        leave_closed_windows_to_next_batch(run.session, more_to_come)
         return self.trigger(run, self.land(run, minute_ms))
 
+    def feed_all(self, run: TopicRun, minutes: list) -> list:
+        """Feed ``minutes`` one after another; returns the progress reports of each."""
+        return [self.feed(run, minute, i < len(minutes)) for i, minute in enumerate(minutes, 1)]
+
     def run(self, before_minute_ms: int | None = None, from_minute_ms: int | None = None) -> None:
         """Feed every topic's minutes in ``[from_minute_ms, before_minute_ms)`` one trigger each."""
-        def feed_all(run: TopicRun) -> None:
-            for minute in run.minutes:
-                if before_minute_ms is not None and minute >= before_minute_ms:
-                    continue
-                if from_minute_ms is not None and minute < from_minute_ms:
-                    continue
-                self.feed(run, minute)
-
-        self.each_topic(feed_all)
+        def feed_range(run: TopicRun) -> None:
+            self.feed_all(run, [m for m in run.minutes if (before_minute_ms is None or m < before_minute_ms)
+                                and (from_minute_ms is None or m >= from_minute_ms)])
+
+        self.each_topic(feed_range)
 
     def each_topic(self, work: Callable[[TopicRun], Any]) -> list:
         """Do ``work`` for every topic, several topics at the same time; returns what it returned."""
