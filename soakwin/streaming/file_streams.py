@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from soakwin.functions.json_events import with_lenient_decode
 from soakwin.operators.generate import generate
 from soakwin.session import stream_session
-from soakwin.streaming.soak_stream import key_window_stream, use_current_watermark_for_late_rows
+from soakwin.streaming.soak_stream import (key_window_stream, leave_closed_windows_to_next_batch,
+                                           use_current_watermark_for_late_rows)
 
 DUMP_DELAY_MS = 60_000
 LANDED_LINES = 500_000
@@ -59,9 +60,13 @@ class DumpFileStream:
         self.checkpoint = checkpoint
         self.out_dir = out_dir.rstrip("/")
 
-    def read(self, number: int) -> None:
-        """Count the dump file that landed under ``number``, unless it has been read."""
+    def read(self, number: int, more_to_come: bool = False) -> None:
+        """Count the dump file that landed under ``number``, unless it has been read.
+
+        With ``more_to_come``, the next file's batch emits the windows that this one closes.
+        """
         use_current_watermark_for_late_rows(self.spark)
+        leave_closed_windows_to_next_batch(self.spark, more_to_come)
         # A pattern, since a restarted stream may also look at the file before, outside a plain path.
         lines = self.spark.readStream.schema(LINE_SCHEMA).parquet(f"{self.land_dir}/file={{{number}}}")
         events = with_lenient_decode(lines, F.col("line")).where("valid").select("user_id", "time_ms")
