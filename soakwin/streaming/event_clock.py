@@ -25,7 +25,7 @@ from soakwin.functions.event_time import truncated_div
 EXACT_WINDOWS = 2 * 10**12
 COARSE_TICK = 64
 HORIZON_MS = 45 * 10**11
-RECORDS_PER_SHARE = 2_000
+RECORDS_PER_SHARE = 25_000
 SHARES = 4_096
 
 

@@ -239,6 +239,7 @@ def bucket_counter_run(replay: "TopicReplay", out_dir: str) -> dict:
     def feed_all(run: TopicRun) -> None:
         checkpoint = f"{replay.work_dir}/bucket-checkpoints/{run.stream_id}"
         for minute in run.minutes:
+            leave_closed_windows_to_next_batch(run.session, minute != run.minutes[-1])
             events, _ = decoded_events(replay.land(run, minute))
             query = (
                 bucket_counter_stream(events, run.delay_ms, shares=shares_for(run.records))
