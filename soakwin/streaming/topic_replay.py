@@ -265,6 +265,7 @@ def overflow_alert_run(replay: "TopicReplay", out_dir: str, max_count: int = 4)
 
     def feed_all(run: TopicRun) -> None:
         checkpoint = f"{replay.work_dir}/alert-checkpoints/{run.stream_id}"
+        leave_closed_windows_to_next_batch(run.session, True)  # closed windows raise no alerts
         for minute in run.minutes:
             events, _ = decoded_events(replay.land(run, minute))
             query = (
