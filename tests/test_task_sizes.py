@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from soakwin import session as sessions
+from soakwin.plans import partitions
 from soakwin.session import TASK_BYTES, TASK_SIZES
 from soakwin.sources import tables
 
@@ -32,3 +37,16 @@ def test_smaller_limits_stay(spark, sf_small):
     session.conf.set(TASK_SIZES[0], "8m")
     tables.topic_messages(session, sf_small)
     assert session.conf.get(TASK_SIZES[0]) == "8m"
+
+
+@pytest.mark.parametrize("report", [
+    partitions.offset_gaps,
+], ids=lambda report: report.__name__)
+def test_shuffles_have_partitions_for_the_whole_table(spark, sf_small, monkeypatch, report):
+    """An aggregate or a sort needs its partition whole, so a larger table has to be dealt to more of them."""
+    monkeypatch.setattr(sessions, "TABLE_BYTES_PER_PARTITION", 1_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    plan = report(session, sf_small)._jdf.queryExecution().executedPlan().toString()
+    size = os.path.getsize(tables.table_path(sf_small, tables.TOPIC_MESSAGES))
+    assert set(re.findall(r", (\d+)\), ENSURE_REQUIREMENTS", plan)) == {str(-(-size // 1_000))}
