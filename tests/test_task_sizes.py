@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from soakwin import session as sessions
-from soakwin.plans import partitions, whole_log
+from soakwin.plans import generator, partitions, whole_log
 from soakwin.session import TASK_BYTES, TASK_SIZES
 from soakwin.sources import tables
 
@@ -43,6 +43,7 @@ def test_smaller_limits_stay(spark, sf_small):
     partitions.offset_gaps,
     partitions.producer_gaps,
     whole_log.decode_events_strict,
+    generator.kafka_sink_payloads,
 ], ids=lambda report: report.__name__)
 def test_shuffles_have_partitions_for_the_whole_table(spark, sf_small, monkeypatch, report):
     """An aggregate or a sort needs its partition whole, so a larger table has to be dealt to more of them."""
