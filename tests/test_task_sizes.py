@@ -45,6 +45,7 @@ def test_smaller_limits_stay(spark, sf_small):
     whole_log.decode_events_strict,
     generator.kafka_sink_payloads,
     generator.json_roundtrip,
+    whole_log.minute_buckets,
 ], ids=lambda report: report.__name__)
 def test_shuffles_have_partitions_for_the_whole_table(spark, sf_small, monkeypatch, report):
     """An aggregate or a sort needs its partition whole, so a larger table has to be dealt to more of them."""
