@@ -47,6 +47,7 @@ def test_smaller_limits_stay(spark, sf_small):
     generator.json_roundtrip,
     whole_log.minute_buckets,
     whole_log.missing_windows,
+    whole_log.key_window_stats,
 ], ids=lambda report: report.__name__)
 def test_shuffles_have_partitions_for_the_whole_table(spark, sf_small, monkeypatch, report):
     """An aggregate or a sort needs its partition whole, so a larger table has to be dealt to more of them."""
